@@ -160,17 +160,39 @@ def clean_email(email: Column) -> Column:
     return F.when(e != "", e)
 
 
-def normalized_from_decoded(decoded: Column, email: Column,
-                            organisation_words: list[str] | None = None) -> Column:
-    """The cleaning after decoding: the full display-name rule."""
-    stripped = trimmed(without_dn(decoded))
-    usable = stripped.isNotNull() & (stripped != "") & ~stripped.contains("@")
-    result = cased(reordered(stripped, organisation_words))
-    short = F.length(result) < 2
-    return (F.when(~usable | decoded.isNull(), F.lit(None).cast("string"))
-            .when(short & email.isNotNull(), from_address(email))
-            .when(letter_count(result) < 2, F.lit(None).cast("string"))
-            .otherwise(result))
+def with_normalized_name(df: DataFrame, raw_col: str, email_col: str, out_col: str,
+                         organisation_words: list[str] | None = None,
+                         fallback_to_address: bool = False) -> DataFrame:
+    """Add ``out_col`` = the full display-name rule applied to ``raw_col``."""
+    dec = f"_{out_col}_dec"
+    df = df.withColumn(dec, decoded(F.col(raw_col)))
+    return with_normalized_decoded(df, dec, email_col, out_col, organisation_words,
+                                   fallback_to_address).drop(dec)
+
+
+def with_normalized_decoded(df: DataFrame, dec_col: str, email_col: str, out_col: str,
+                            organisation_words: list[str] | None = None,
+                            fallback_to_address: bool = False) -> DataFrame:
+    """The display-name rule after decoding, one projection per stage.
+
+    Each stage is its own column, so the expensive ones (the recasing
+    lambdas) run once per row instead of once per later reference.  With
+    ``fallback_to_address`` a missing name is derived from the address.
+    """
+    tmp = [f"_{out_col}_{i}" for i in range(3)]
+    stripped, result, derived = tmp
+    df = df.withColumn(stripped, trimmed(without_dn(F.col(dec_col))))
+    usable = F.col(stripped).isNotNull() & (F.col(stripped) != "") & ~F.col(stripped).contains("@")
+    df = df.withColumn(result, F.when(usable, cased(reordered(F.col(stripped), organisation_words))))
+    df = df.withColumn(derived, from_address(F.col(email_col)))
+    r = F.col(result)
+    name = (F.when(r.isNull(), F.lit(None).cast("string"))
+            .when((F.length(r) < 2) & F.col(email_col).isNotNull(), F.col(derived))
+            .when(letter_count(r) < 2, F.lit(None).cast("string"))
+            .otherwise(r))
+    if fallback_to_address:
+        name = F.coalesce(name, F.col(derived))
+    return df.withColumn(out_col, name).drop(*tmp)
 
 
 def dirty_name(name: Column) -> Column:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import classify, contacts, graph, intake, model, quality, reports, similarity, sketches
 from mailframe.operators import messages as Mo
-from mailframe.sources.tables import read_table, stored_warehouse
+from mailframe.session import ensure_checkpoint_dir
+from mailframe.sources.tables import read_table, spread, stored_warehouse
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "mail_raw")
+    return spread(read_table(spark, tables_dir, "mail_raw"))
 
 
 def _contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +70,13 @@ def name_candidates(spark, tables_dir):
     return Mo.name_candidates(_raw(spark, tables_dir))
 
 
+def _checkpointed(df: DataFrame, name: str) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _warehouse(spark, tables_dir) -> model.Warehouse:
-    return model.build_warehouse(Mo.parsed_messages(_raw(spark, tables_dir)))
+    return model.build_warehouse(Mo.parsed_messages(_raw(spark, tables_dir)), stage=_checkpointed)
 
 
 def persons(spark, tables_dir):
@@ -344,3 +350,15 @@ def person_pagerank(spark, tables_dir):
     edges = correspondence_edges(spark, tables_dir).withColumnRenamed("messages", "weight")
     return graph.pagerank(edges)
 
+
+
+# ---------------------------------------------------------------- loading
+
+def mail_batch_merge(spark, tables_dir):
+    """Merge ``mail_batch`` into the stored warehouse as a new committed snapshot."""
+    from mailframe.plans import load
+    from mailframe.session import work_dir
+    root = work_dir(spark, "mail_batch_merge")
+    batch = read_table(spark, tables_dir, "mail_batch")
+    outcome = load.merge_batch(spark, root, batch, "mail_batch", initial=_stored(spark, tables_dir))
+    return outcome.counts

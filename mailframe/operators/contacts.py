@@ -50,8 +50,7 @@ def names_from_address(contacts: DataFrame) -> DataFrame:
 def normalized_contacts(contacts: DataFrame) -> DataFrame:
     email_clean = N.clean_email(F.col("email"))
     df = contacts.withColumn("email_clean", email_clean)
-    dec = N.decoded(F.col("raw_name"))
-    return df.withColumn("display_name", N.normalized_from_decoded(dec, F.col("email_clean")))
+    return N.with_normalized_name(df, "raw_name", "email_clean", "display_name")
 
 
 def names_normalized(contacts: DataFrame) -> DataFrame:

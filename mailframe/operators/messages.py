@@ -82,7 +82,7 @@ def message_key_column() -> Column:
 def parsed_messages(raw: DataFrame) -> DataFrame:
     """The wide staging table: headers, body, fingerprint, key, send time."""
     df = with_sent(with_body(with_headers(raw)))
-    return df.withColumn("message_key", message_key_column()).drop("_block")
+    return df.withColumn("message_key", message_key_column()).drop("_block", "message")
 
 
 # ---------------------------------------------------------------- queries
@@ -159,9 +159,7 @@ def mention_rows(df: DataFrame, roles: list[str] | None = None,
 
 def with_mention_names(mentions: DataFrame) -> DataFrame:
     """Add the cleaned ``name``: the normalised display name, else one derived from the address."""
-    dec = N.decoded(F.col("raw_name"))
-    name = F.coalesce(N.normalized_from_decoded(dec, F.col("email")), N.from_address(F.col("email")))
-    return mentions.withColumn("name", name)
+    return N.with_normalized_name(mentions, "raw_name", "email", "name", fallback_to_address=True)
 
 
 def address_mentions(raw: DataFrame) -> DataFrame:
@@ -169,33 +167,29 @@ def address_mentions(raw: DataFrame) -> DataFrame:
     return mentions.select("src_seq", "role", "pos", "email", "name")
 
 
-def sender_columns(first_from_email: Column, first_from_name: Column, x_from: Column) -> list[Column]:
-    """from_email and from_name with the X-From fallback."""
-    xdec = N.decoded(x_from)
-    x_name = N.normalized_from_decoded(xdec, first_from_email)
-    use_x = (first_from_name.isNull() & first_from_email.isNotNull()
-             & (x_from != "") & ~x_from.contains("@"))
-    name = F.when(use_x, F.coalesce(x_name, N.from_address(first_from_email))).otherwise(first_from_name)
-    return [first_from_email.alias("from_email"), name.alias("from_name")]
-
-
 def with_senders(df: DataFrame) -> DataFrame:
     """Add from_email and from_name from the first From address of each message.
 
     Computed per message from its own header (no join): the first entry of
-    the parsed From list, its cleaned name, then the X-From fallback.
+    the parsed From list, its cleaned name, then the X-From fallback.  A
+    frame that already carries the sender columns is returned as it is.
     """
+    if "from_email" in df.columns and "from_name" in df.columns:
+        return df
     first = F.get(A.parse_address_list(F.col("from_hdr")), 0)
+    # both decodings read only header text, so they share one Python round trip
     tmp = (df.withColumn("_ff_email", first["email"])
-             .withColumn("_ff_raw", first["raw_name"]))
-    dec = N.decoded(F.col("_ff_raw"))
-    tmp = tmp.withColumn(
-        "_ff_name",
-        F.when(F.col("_ff_email").isNotNull(),
-               F.coalesce(N.normalized_from_decoded(dec, F.col("_ff_email")),
-                          N.from_address(F.col("_ff_email")))))
-    cols = sender_columns(F.col("_ff_email"), F.col("_ff_name"), F.col("x_from"))
-    return tmp.select("*", *cols).drop("_ff_email", "_ff_raw", "_ff_name")
+             .withColumn("_ff_dec", N.decoded(first["raw_name"]))
+             .withColumn("_x_dec", N.decoded(F.col("x_from"))))
+    tmp = N.with_normalized_decoded(tmp, "_ff_dec", "_ff_email", "_ff_name", fallback_to_address=True)
+    tmp = tmp.withColumn("_ff_name", F.when(F.col("_ff_email").isNotNull(), F.col("_ff_name")))
+    use_x = (F.col("_ff_name").isNull() & F.col("_ff_email").isNotNull()
+             & (F.col("x_from") != "") & ~F.col("x_from").contains("@"))
+    tmp = tmp.withColumn("_x_dec", F.when(use_x, F.col("_x_dec")))
+    tmp = N.with_normalized_decoded(tmp, "_x_dec", "_ff_email", "_x_name", fallback_to_address=True)
+    name = F.when(use_x, F.col("_x_name")).otherwise(F.col("_ff_name"))
+    return (tmp.withColumn("from_email", F.col("_ff_email")).withColumn("from_name", name)
+            .drop("_ff_email", "_ff_dec", "_ff_name", "_x_dec", "_x_name"))
 
 
 def senders(raw: DataFrame) -> DataFrame:

@@ -159,12 +159,21 @@ class Warehouse:
                 "email_recipients": self.email_recipients}
 
 
-def build_warehouse(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Warehouse:
-    """All four tables from the parsed staging table."""
-    with_sender = Mo.with_senders(parsed)
-    mentions = Mo.candidate_mentions(with_sender, all_from=False)
-    mentions = (mentions.withColumn("role_rank", role_rank(F.col("role")))
-                        .withColumn("domain", A.domain_of(F.col("email"))))
+def no_stage(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def build_warehouse(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                    stage=no_stage) -> Warehouse:
+    """All four tables from the parsed staging table.
+
+    ``stage(df, name)`` materialises the intermediate results that several
+    outputs share (parsed rows with senders, dimension mentions), e.g. as a
+    checkpoint or a written table, so they are computed once.
+    """
+    with_sender = stage(Mo.with_senders(parsed), "parsed")
+    mentions = stage(dimension_mentions(with_sender), "mentions")
+    parsed = with_sender
     persons_df = persons(mentions, bucket_width)
     domains_df = domains(mentions, bucket_width)
     keys = email_keys(parsed, bucket_width)

@@ -100,6 +100,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition an input that has fewer partitions than the cluster has cores.
+
+    Large inputs arrive in many files and row groups and are left alone (no
+    extra shuffle); a small raw export stored as one row group would
+    otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stored_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four stored warehouse tables under their warehouse names."""
     return {
