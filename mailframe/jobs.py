@@ -362,3 +362,36 @@ def mail_batch_merge(spark, tables_dir):
     batch = read_table(spark, tables_dir, "mail_batch")
     outcome = load.merge_batch(spark, root, batch, "mail_batch", initial=_stored(spark, tables_dir))
     return outcome.counts
+
+
+# ---------------------------------------------------------------- analyst entry points
+
+def warehouse_flat_view(spark, tables_dir):
+    from mailframe.plans import analysis
+    return analysis.register_warehouse(spark, _stored(spark, tables_dir))
+
+
+def warehouse_sql_params(spark, tables_dir, sql: str | None = None, params: dict | None = None):
+    from mailframe.plans import analysis
+    return analysis.warehouse_sql(spark, _stored(spark, tables_dir), sql or analysis.EXAMPLE_SQL,
+                                  params if params is not None else analysis.example_params())
+
+
+def analysis_report_run(spark, tables_dir, term: str = "contract"):
+    from mailframe.plans import analysis
+    return analysis.report_run(_stored(spark, tables_dir), term)
+
+
+def sanity_check_run(spark, tables_dir):
+    from mailframe.plans import analysis
+    from mailframe.session import work_dir
+    return analysis.sanity_run(_stored(spark, tables_dir), f"{work_dir(spark, 'sanity_check_run')}/figures")
+
+
+def raw_record_quarantine(spark, tables_dir):
+    """Write rejected raw records to a quarantine table and report counts per reason."""
+    from mailframe.session import work_dir
+    rejected = intake.raw_record_validation(_raw(spark, tables_dir))
+    path = f"{work_dir(spark, 'raw_record_validation')}/quarantine"
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).groupBy("reason").count()
