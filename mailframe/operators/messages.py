@@ -134,27 +134,28 @@ def messages_deduplicated(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- addresses
 
+def _tagged(role: str, header: Column) -> Column:
+    """The parsed addresses of one header as structs tagged with role and position."""
+    return F.transform(A.parse_address_list(header),
+                       lambda x, i: F.struct(F.lit(role).alias("role"), i.alias("pos"),
+                                             x["email"].alias("email"), x["raw_name"].alias("raw_name")))
+
+
 def mention_rows(df: DataFrame, roles: list[str] | None = None,
                  keep: list[str] | None = None) -> DataFrame:
     """One row per address of From/To/Cc/Bcc: (src_seq, role, pos, email, raw_name).
 
     ``df`` must carry the header columns.  Positions count the non-empty
-    entries of a header from 0.  ``keep`` columns are carried along.
+    entries of a header from 0.  All roles are exploded from one
+    concatenated array, so the input is read once.  ``keep`` columns are
+    carried along.
     """
     keep = keep or []
-    parts = []
-    for role in roles or ROLES:
-        exploded = df.select(
-            "src_seq", *keep,
-            F.lit(role).alias("role"),
-            F.posexplode(A.parse_address_list(F.col(ROLE_HEADERS[role]))).alias("pos", "m"),
-        )
-        parts.append(exploded)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("src_seq", "role", F.col("pos").cast("int").alias("pos"),
-                      F.col("m.email").alias("email"), F.col("m.raw_name").alias("raw_name"), *keep)
+    parts = [_tagged(role, F.col(ROLE_HEADERS[role])) for role in roles or ROLES]
+    tagged = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return df.select("src_seq", *keep, F.explode(tagged).alias("m")).select(
+        "src_seq", F.col("m.role").alias("role"), F.col("m.pos").cast("int").alias("pos"),
+        F.col("m.email").alias("email"), F.col("m.raw_name").alias("raw_name"), *keep)
 
 
 def with_mention_names(mentions: DataFrame) -> DataFrame:
@@ -209,20 +210,21 @@ def candidate_mentions(df: DataFrame, all_from: bool = False) -> DataFrame:
     takes the sender name (with its X-From fallback); To, Cc and Bcc
     mentions take their own cleaned names.  With ``all_from`` every From
     mention is kept (later ones with their own names), otherwise only the
-    first.  All of it is per-message projection and explode: no shuffle.
+    first.  One explode per message, no shuffle.
     """
-    recips = with_mention_names(mention_rows(df, ["to", "cc", "bcc"]))
     if all_from:
-        froms = with_mention_names(mention_rows(df, ["from"], keep=["from_name"]))
-        froms = (froms.withColumn("name", F.when(F.col("pos") == 0, F.col("from_name"))
-                                  .otherwise(F.col("name")))
-                 .drop("from_name"))
+        m = mention_rows(df, ROLES, keep=["from_name"])
     else:
-        froms = df.filter(F.col("from_email").isNotNull()).select(
-            "src_seq", F.lit("from").alias("role"), F.lit(0).alias("pos"),
-            F.col("from_email").alias("email"), F.lit(None).cast("string").alias("raw_name"),
-            F.col("from_name").alias("name"))
-    mentions = froms.select(recips.columns).unionByName(recips)
+        first_from = F.filter(F.array(F.struct(
+            F.lit("from").alias("role"), F.lit(0).alias("pos"), F.col("from_email").alias("email"),
+            F.lit(None).cast("string").alias("raw_name"))), lambda x: x["email"].isNotNull())
+        parts = [first_from] + [_tagged(role, F.col(ROLE_HEADERS[role])) for role in ("to", "cc", "bcc")]
+        m = df.select("src_seq", "from_name", F.explode(F.concat(*parts)).alias("m")).select(
+            "src_seq", F.col("m.role").alias("role"), F.col("m.pos").cast("int").alias("pos"),
+            F.col("m.email").alias("email"), F.col("m.raw_name").alias("raw_name"), "from_name")
+    m = with_mention_names(m)
+    m = m.withColumn("name", F.when((F.col("role") == "from") & (F.col("pos") == 0), F.col("from_name"))
+                     .otherwise(F.col("name"))).drop("from_name")
     name = F.col("name")
     bad = name.contains("<") | name.contains(">") | N.has_dn(name)
-    return mentions.withColumn("candidate", F.when(~bad, name))
+    return m.withColumn("candidate", F.when(~bad, name))
