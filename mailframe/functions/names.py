@@ -179,19 +179,20 @@ def with_normalized_decoded(df: DataFrame, dec_col: str, email_col: str, out_col
     lambdas) run once per row instead of once per later reference.  With
     ``fallback_to_address`` a missing name is derived from the address.
     """
-    tmp = [f"_{out_col}_{i}" for i in range(3)]
-    stripped, result, derived = tmp
+    tmp = [f"_{out_col}_{i}" for i in range(2)]
+    stripped, result = tmp
     df = df.withColumn(stripped, trimmed(without_dn(F.col(dec_col))))
     usable = F.col(stripped).isNotNull() & (F.col(stripped) != "") & ~F.col(stripped).contains("@")
     df = df.withColumn(result, F.when(usable, cased(reordered(F.col(stripped), organisation_words))))
-    df = df.withColumn(derived, from_address(F.col(email_col)))
+    email = F.col(email_col)
+    # CASE evaluates only the chosen branch, so the address is recased only when it is used
+    derived = from_address(email)
+    missing = derived if fallback_to_address else F.lit(None).cast("string")
     r = F.col(result)
-    name = (F.when(r.isNull(), F.lit(None).cast("string"))
-            .when((F.length(r) < 2) & F.col(email_col).isNotNull(), F.col(derived))
-            .when(letter_count(r) < 2, F.lit(None).cast("string"))
+    name = (F.when(r.isNull(), missing)
+            .when((F.length(r) < 2) & email.isNotNull(), F.coalesce(derived, missing))
+            .when(letter_count(r) < 2, missing)
             .otherwise(r))
-    if fallback_to_address:
-        name = F.coalesce(name, F.col(derived))
     return df.withColumn(out_col, name).drop(*tmp)
 
 

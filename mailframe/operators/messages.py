@@ -203,7 +203,7 @@ def name_candidates(raw: DataFrame) -> DataFrame:
         "src_seq", "role", "pos", "email", "candidate")
 
 
-def candidate_mentions(df: DataFrame, all_from: bool = False) -> DataFrame:
+def candidate_mentions(df: DataFrame, all_from: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Mentions that feed the person and domain dimensions, with their name candidates.
 
     ``df`` carries the header and sender columns.  The first From mention
@@ -212,16 +212,17 @@ def candidate_mentions(df: DataFrame, all_from: bool = False) -> DataFrame:
     mention is kept (later ones with their own names), otherwise only the
     first.  One explode per message, no shuffle.
     """
+    keep = keep or []
     if all_from:
-        m = mention_rows(df, ROLES, keep=["from_name"])
+        m = mention_rows(df, ROLES, keep=["from_name", *keep])
     else:
         first_from = F.filter(F.array(F.struct(
             F.lit("from").alias("role"), F.lit(0).alias("pos"), F.col("from_email").alias("email"),
             F.lit(None).cast("string").alias("raw_name"))), lambda x: x["email"].isNotNull())
         parts = [first_from] + [_tagged(role, F.col(ROLE_HEADERS[role])) for role in ("to", "cc", "bcc")]
-        m = df.select("src_seq", "from_name", F.explode(F.concat(*parts)).alias("m")).select(
+        m = df.select("src_seq", "from_name", *keep, F.explode(F.concat(*parts)).alias("m")).select(
             "src_seq", F.col("m.role").alias("role"), F.col("m.pos").cast("int").alias("pos"),
-            F.col("m.email").alias("email"), F.col("m.raw_name").alias("raw_name"), "from_name")
+            F.col("m.email").alias("email"), F.col("m.raw_name").alias("raw_name"), "from_name", *keep)
     m = with_mention_names(m)
     m = m.withColumn("name", F.when((F.col("role") == "from") & (F.col("pos") == 0), F.col("from_name"))
                      .otherwise(F.col("name"))).drop("from_name")

@@ -43,7 +43,7 @@ def role_rank(role: Column) -> Column:
 def dimension_mentions(parsed: DataFrame) -> DataFrame:
     """Mentions feeding persons and domains: first From plus every To/Cc/Bcc, all records."""
     with_sender = Mo.with_senders(parsed)
-    m = Mo.candidate_mentions(with_sender, all_from=False)
+    m = Mo.candidate_mentions(with_sender, all_from=False, keep=["message_key"])
     return (m.withColumn("role_rank", role_rank(F.col("role")))
              .withColumn("domain", A.domain_of(F.col("email"))))
 
@@ -130,14 +130,14 @@ def emails(parsed_with_senders: DataFrame, keys: DataFrame, pkeys: DataFrame) ->
     )
 
 
-def email_recipients(parsed: DataFrame, keys: DataFrame, pkeys: DataFrame) -> DataFrame:
+def email_recipients(mentions: DataFrame, keys: DataFrame, pkeys: DataFrame) -> DataFrame:
     """Distinct (message, person, role) over every record's To/Cc/Bcc, duplicates included.
 
+    ``mentions`` are the dimension mentions (they carry ``message_key``).
     Repeated mentions are removed before the joins, so the shuffles carry
     one row per (message key, address, role).
     """
-    m = Mo.mention_rows(parsed.select("src_seq", "message_key", "to_hdr", "cc_hdr", "bcc_hdr"),
-                        ["to", "cc", "bcc"], keep=["message_key"])
+    m = mentions.filter(F.col("role") != "from")
     distinct = m.select("message_key", "email", F.col("role").alias("recipient_type")).distinct()
     return (distinct.join(keys, "message_key")
             .join(pkeys, "email")
@@ -179,7 +179,7 @@ def build_warehouse(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
     keys = email_keys(parsed, bucket_width)
     pkeys = person_keys(persons_df, domains_df)
     emails_df = emails(with_sender, keys, pkeys)
-    recipients_df = email_recipients(parsed, keys, pkeys)
+    recipients_df = email_recipients(mentions, keys, pkeys)
     return Warehouse(emails_df, persons_df, domains_df, recipients_df, keys)
 
 
