@@ -393,5 +393,5 @@ def raw_record_quarantine(spark, tables_dir):
     from mailframe.session import work_dir
     rejected = intake.raw_record_validation(_raw(spark, tables_dir))
     path = f"{work_dir(spark, 'raw_record_validation')}/quarantine"
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.parquet(path)
     return spark.read.parquet(path).groupBy("reason").count()

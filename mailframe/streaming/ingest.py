@@ -2,8 +2,9 @@
 
 The source is a landing folder of raw-export files (``src_seq``, ``file``,
 ``message``, ``loaded_at``), read in arrival order.  Every stream keeps its
-progress in a checkpoint folder and writes through ``foreachBatch`` into a
-folder per micro-batch id, overwritten if the batch is replayed, so a stop
+progress in a checkpoint folder and writes through ``foreachBatch``: each
+micro-batch goes into a folder of its own and is then committed in a small
+log, and a replayed batch that is already committed is skipped, so a stop
 and restart never duplicates or loses output.
 
 * :func:`start_first_arrivals` keeps, per message key, the first arrival
@@ -21,6 +22,9 @@ and restart never duplicates or loses output.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,12 +42,38 @@ def raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) ->
             .parquet(landing))
 
 
+def _committed(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{out}/_commits")
+    except AnalysisException:
+        return None
+
+
 def _batch_writer(out: str):
+    """Write each micro-batch once: data into a folder of its own, then a commit row.
+
+    A replayed batch that is already committed is skipped; a batch whose
+    write was cut short left no commit, so its folder is never read.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        spark = batch.sparkSession
+        done = _committed(spark, out)
+        if done is not None and done.filter(F.col("batch") == batch_id).limit(1).count() > 0:
+            return
+        run = uuid.uuid4().hex
+        batch.write.parquet(f"{out}/data/batch={batch_id}/run={run}")
+        spark.createDataFrame([(batch_id, run)], "batch long, run string").coalesce(1) \
+            .write.mode("append").parquet(f"{out}/_commits")
     return write
 
 
+def read_committed(spark: SparkSession, out: str) -> DataFrame:
+    """The rows of committed micro-batches, with their ``batch`` number."""
+    data = spark.read.parquet(f"{out}/data")
+    commits = spark.read.parquet(f"{out}/_commits")
+    return data.join(commits, ["batch", "run"], "left_semi").drop("run")
+
+
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -69,7 +99,7 @@ def start_first_arrivals(stream: DataFrame, out: str, checkpoint: str,
 
 def first_arrivals(spark: SparkSession, out: str) -> DataFrame:
     """Current state per key: the latest logged update of each message key."""
-    log = spark.read.parquet(out)
+    log = read_committed(spark, out)
     latest = log.groupBy("message_key").agg(F.max_by(F.struct("first", "copies"), F.col("batch")).alias("s"))
     return latest.select("message_key", F.col("s.first.src_seq").alias("src_seq"),
                          F.col("s.first.loaded_at").alias("loaded_at"),
@@ -104,7 +134,7 @@ def start_late_alerts(stream: DataFrame, out: str, checkpoint: str, lag_days: in
 
 
 def late_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("src_seq", "sent_utc", "loaded_at", "lag_seconds")
+    return read_committed(spark, out).select("src_seq", "sent_utc", "loaded_at", "lag_seconds")
 
 
 # ---------------------------------------------------------------- warehouse ingest
