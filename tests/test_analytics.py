@@ -179,3 +179,48 @@ def test_classifier_cross_validated_quality(spark, data_dir):
 def test_raw_checks_run_on_odd_rows(spark, data_dir, name):
     df = getattr(jobs, name)(spark, str(data_dir / "odd"))
     assert df.count() >= 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_threads_and_depth_match_brute_force(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    e = stored_warehouse(spark, folder)["emails"]
+    rows = e.select("email_id", "message_id", "in_reply_to", "msg_references").collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.message_id.strip(), []).append(r.email_id)
+    parent = {r.email_id: r.email_id for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for r in rows:
+        tokens = ([r.in_reply_to.strip()] if r.in_reply_to.strip() else []) + (r.msg_references or "").split()
+        for t in tokens:
+            for other in by_id.get(t, []):
+                a, b = find(r.email_id), find(other)
+                parent[max(a, b)] = min(a, b)
+    comps = {}
+    for r in rows:
+        comps.setdefault(find(r.email_id), []).append(r.email_id)
+    got = {r.email_id: (r.thread_id, r.thread_size) for r in jobs.reply_threads(spark, folder).collect()}
+    for members in comps.values():
+        for m in members:
+            assert got[m] == (min(members), len(members))
+    first = {k: min(v) for k, v in by_id.items()}
+    par = {}
+    for r in rows:
+        t = r.in_reply_to.strip()
+        p = first.get(t) if t else None
+        par[r.email_id] = p if p is not None and p != r.email_id else None
+    depth = {r.email_id: (r.depth, r.root_email_id) for r in jobs.thread_depth(spark, folder).collect()}
+    for eid in par:
+        seen, cur, steps = set(), eid, 0
+        while par[cur] is not None and cur not in seen:
+            seen.add(cur)
+            cur = par[cur]
+            steps += 1
+        want = (None, None) if par[cur] is not None else (steps, cur)
+        assert depth[eid] == want, eid
