@@ -116,7 +116,12 @@ def raw_record_validation(spark, tables_dir):
 
 
 def auto_mail_classifier(spark, tables_dir):
+    """Score every raw message; the model and its cross-validated agreement are saved beside the scores."""
+    from mailframe.session import work_dir
     run = classify.train_and_score(_raw(spark, tables_dir), read_table(spark, tables_dir, "mail_labels"))
+    out = work_dir(spark, "auto_mail_classifier")
+    run.model.write().save(f"{out}/model")
+    run.cross_validated.write.parquet(f"{out}/cross_validated")
     return run.scores
 
 

@@ -10,6 +10,7 @@ saved with the standard ML writer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,8 +39,8 @@ def message_features(raw: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16, binary=True)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=25)
     return Pipeline(stages=[tf, lr])
 
 
@@ -68,13 +69,16 @@ def train_and_score(raw: DataFrame, labels: DataFrame, folds: int = FOLDS) -> Cl
              .select("src_seq", F.col("is_auto").cast("double").alias("label"))
              .join(feats, "src_seq"))
     train = train.withColumn("fold", F.pmod(F.xxhash64("src_seq"), F.lit(folds))).cache()
-    held_out = []
-    for k in range(folds):
+
+    def fold(k: int):
         part = train.filter(F.col("fold") != k)
         if part.select("label").distinct().count() < 2:
-            continue
-        m = _pipeline().fit(part)
-        held_out.append(_score(m, train.filter(F.col("fold") == k)))
+            return None
+        return _score(_pipeline().fit(part), train.filter(F.col("fold") == k))
+
+    # the folds are independent jobs; the scheduler runs them side by side
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        held_out = [h for h in pool.map(fold, range(folds)) if h is not None]
     if held_out:
         cv_scores = held_out[0]
         for h in held_out[1:]:

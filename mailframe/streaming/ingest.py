@@ -129,7 +129,7 @@ def start_late_alerts(stream: DataFrame, out: str, checkpoint: str, lag_days: in
     s = Mo.with_sent(Mo.with_headers(stream)).filter(F.col("sent_utc").isNotNull())
     lag = F.unix_seconds("loaded_at") - F.unix_seconds("sent_utc")
     alerts = (s.select("src_seq", "sent_utc", "loaded_at", lag.alias("lag_seconds"))
-              .filter(F.col("lag_seconds") > lag_days * 86400))
+              .filter(F.unix_micros("loaded_at") - F.unix_micros("sent_utc") > F.lit(lag_days * 86400 * 1_000_000)))
     return _start(alerts, _batch_writer(out), checkpoint, available_now)
 
 
