@@ -19,7 +19,7 @@ EMAILS = ("email_id long, message_id string, from_person_id long, from_domain_id
 
 
 def emails_df(spark, rows):
-    """rows: (email_id, message_id, in_reply_to, references, body)."""
+    """Made-up stored messages from rows of (email_id, message_id, in_reply_to, references, body)."""
     import hashlib
     data = []
     for eid, mid, irt, refs, body in rows:

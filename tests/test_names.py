@@ -4,6 +4,7 @@ import pytest
 
 from mailframe.operators import contacts
 
+# Invented names and addresses, written to exercise each cleaning rule.
 CASES = [
     ("Doe, Jane", "j@a.test", "Jane Doe"),
     ("DOE, JANE", "j@a.test", "JANE DOE"),

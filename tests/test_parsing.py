@@ -14,6 +14,7 @@ UTC = datetime.timezone.utc
 
 
 def raw(spark, messages):
+    """A raw export of the given message texts; all texts in this module are made up for the tests."""
     data = [(i + 1, f"box/inbox/{i}.", m, datetime.datetime(2001, 1, 1, tzinfo=UTC)) for i, m in enumerate(messages)]
     return spark.createDataFrame(data, "src_seq long, file string, message string, loaded_at timestamp")
 
