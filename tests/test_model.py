@@ -120,5 +120,8 @@ def test_merge_in_halves_equals_one_merge_and_replay_adds_nothing(spark, tmp_pat
     assert _tables(one.tables) == _tables(two.tables)
     replay = load.merge_batch(spark, halves, batch, "b3")
     assert all(r.rows_added == 0 for r in replay.counts.collect())
+    load.compact(spark, halves)
+    from mailframe.sources import warehouse as W
+    assert _tables(W.open_snapshot(spark, halves)) == _tables(two.tables)
     full = Md.build_warehouse(Mo.parsed_messages(archive_df(spark)))
     assert _tables(one.tables) == _tables(full.tables())
