@@ -32,7 +32,7 @@ LEAST_SPREAD = (0.08, 0.04, 0.06, 0.08)
 FIGURES = len(LEAST_SPREAD)
 CORE_SHARE = 0.75
 MEDIAN_CHI2 = 3.357  # of a chi-squared variable with four degrees of freedom
-MAX_DISTANCE2 = 60.0
+MAX_DISTANCE2 = 80.0
 MIN_GROUP = 50
 
 
