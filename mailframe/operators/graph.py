@@ -61,21 +61,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
                                              F.least("u", "v").alias("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) where component is the smallest node id in its component."""
+def _mark(edges: DataFrame) -> tuple[int, int]:
+    """A count and a sum of hashes that tell whether a round changed any edge."""
+    row = edges.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(1 << 31))), F.lit(0))).first()
+    return row[0], row[1]
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) where component is the smallest node id in its component.
+
+    Rounds go on until one changes nothing; every component is then a star
+    around its smallest node.
+    """
     e = _cut(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
              .filter(F.col("u") != F.col("v")).distinct())
-    signature = None
-    for _ in range(max_rounds):
+    before, now = None, _mark(e)
+    while now != before and now[0]:
         e = _cut(_small_star(_large_star(e)))
-        sig = e.agg(F.count(F.lit(1)).alias("n"),
-                    F.coalesce(F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(1 << 31))), F.lit(0)).alias("h")
-                    ).first()
-        current = (sig["n"], sig["h"])
-        if current == signature:
-            break
-        signature = current
-    # after convergence every component is a star around its smallest node
+        before, now = now, _mark(e)
     return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         e.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()
 
@@ -91,54 +94,52 @@ def reply_threads(emails: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- depth
 
 def reply_parents(emails: DataFrame) -> DataFrame:
-    """(email_id, parent): the smallest email_id whose trimmed message_id is the trimmed in_reply_to."""
-    first = (emails.select(N.utrim(F.col("message_id")).alias("token"), "email_id")
+    """(email_id, parent): the smallest email_id whose trimmed message_id is the trimmed in_reply_to.
+
+    Messages that answer nothing (most of them) stay out of the join.
+    """
+    first = (emails.select(N.utrim(F.col("message_id")).alias("token"), "email_id").filter(F.col("token") != "")
              .groupBy("token").agg(F.min("email_id").alias("parent")))
     asks = emails.select("email_id", N.utrim(F.col("in_reply_to")).alias("token"))
-    joined = asks.join(first, "token", "left")
-    parent = F.when((F.col("token") != "") & (F.col("parent") != F.col("email_id")), F.col("parent"))
-    return joined.select("email_id", parent.alias("parent"))
-
-
-def thread_depth(emails: DataFrame, max_rounds: int = 64) -> DataFrame:
-    parents = reply_parents(emails)
-    state = _cut(parents.select(
-        F.col("email_id").alias("node"),
-        F.coalesce(F.col("parent"), F.col("email_id")).alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
-        F.col("parent").isNull().alias("done")))
-    pending = state.filter(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
-        nxt = state.alias("s").join(state.alias("t"), F.col("s.anc") == F.col("t.node"), "left")
-        resolved = F.col("s.done")
-        state = _cut(nxt.select(
-            F.col("s.node").alias("node"),
-            F.when(resolved, F.col("s.anc")).otherwise(F.col("t.anc")).alias("anc"),
-            F.when(resolved, F.col("s.dist")).otherwise(F.col("s.dist") + F.col("t.dist")).alias("dist"),
-            (resolved | F.col("t.done")).alias("done")))
-        now = state.filter(~F.col("done")).count()
-        if now == pending:
-            break
-        pending = now
-    return state.select(
-        F.col("node").alias("email_id"),
-        F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
-        F.when(F.col("done"), F.col("anc")).alias("root_email_id"))
+    replies = asks.filter(F.col("token") != "").join(first, "token", "left")
+    parent = F.when(F.col("parent") != F.col("email_id"), F.col("parent"))
+    return replies.select("email_id", parent.alias("parent")).unionByName(
+        asks.filter(F.coalesce(F.col("token"), F.lit("")) == "").select("email_id", F.lit(None).cast("long").alias("parent")))
+
+
+def thread_depth(emails: DataFrame) -> DataFrame:
+    """(email_id, depth, root_email_id); messages in a cycle of replies have neither.
+
+    Only messages without a known root take part in a round.  Jumps double in
+    length, so once a round settles no message, the rest hang on cycles.
+    """
+    rows = _cut(reply_parents(emails).select(F.col("email_id").alias("node"), F.col("parent").alias("anc")))
+    settled = rows.filter(F.col("anc").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
+    open_ = rows.filter(F.col("anc").isNotNull()).select("node", "anc", F.lit(1).alias("dist"))
+    pending, before = open_.count(), None
+    while pending and pending != before:
+        roots = settled.select(F.col("node").alias("anc"), "root", "depth")
+        jumps = open_.select(F.col("node").alias("anc"), F.col("anc").alias("next"), F.col("dist").alias("more"))
+        step = _cut(open_.join(roots, "anc", "left").join(jumps, "anc", "left"))
+        settled = _cut(settled.unionByName(step.filter(F.col("root").isNotNull())
+                                           .select("node", "root", (F.col("dist") + F.col("depth")).alias("depth"))))
+        open_ = step.filter(F.col("root").isNull()).select("node", F.col("next").alias("anc"), (F.col("dist") + F.col("more")).alias("dist"))
+        before, pending = pending, open_.count()
+    return settled.select(F.col("node").alias("email_id"), F.col("depth").cast("int").alias("depth"), F.col("root").alias("root_email_id")).unionByName(
+        open_.select(F.col("node").alias("email_id"), F.lit(None).cast("int").alias("depth"), F.lit(None).cast("long").alias("root_email_id")))
 
 
 # ---------------------------------------------------------------- pagerank
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-             max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             most_rounds: int = 1000, check_every: int = 5) -> DataFrame:
     """PageRank over weighted edges (src, dst, weight); ranks sum to 1.
 
     Ranks stay normalised, so the mass of nodes without out-edges is
     ``1 - sum(contributions)``: a scalar subquery over the same
     contributions, whose exchange Spark reuses.  Each iteration's ranks are
     checkpointed (one job), so the plan never grows; convergence is tested
-    every few iterations.
+    every few iterations.  Ranks that don't settle in ``most_rounds`` raise an error.
     """
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("w"))
     outw = e.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -148,7 +149,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     if n == 0:
         return nodes.select(F.col("id").alias("person_id"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("old"))
-    for i in range(1, max_iter + 1):
+    for i in range(1, most_rounds + 1):
         contrib = (norm.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         spread = contrib.select(F.coalesce(F.sum("c"), F.lit(0.0))).scalar()
@@ -160,4 +161,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
             delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {most_rounds} rounds")
     return ranks.select(F.col("id").alias("person_id"), "rank")
