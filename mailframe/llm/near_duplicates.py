@@ -171,11 +171,11 @@ def components(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = sets.select("v", "a", "b", F.explode("entries").alias("entry"))
     firsts = members.groupBy("entry").agg(F.min(F.struct("v", "a", "b")).alias("first"), F.count(F.lit(1)).alias("many")).where("many > 1")
     met = cut(members.join(firsts, "entry").select("entry", "v", "a", "b", F.col("first.v").alias("u"), F.col("first.a").alias("ua"), F.col("first.b").alias("ub")))
-    others = sets.select(F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("n").alias("un"), F.col("signature").alias("usignature"))
+    others = sets.select(F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("n").alias("un"), F.col("signature").alias("usignature"), F.col("entries").alias("uentries"))
     names = ["v", "a", "b", "u", "ua", "ub"]
 
     def near(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(sets.drop("entries"), ["v", "a", "b"]).join(others, ["u", "ua", "ub"])
+        full = pairs.join(sets.drop("entries"), ["v", "a", "b"]).join(others.drop("uentries"), ["u", "ua", "ub"])
         return full.where(_near(percent)).select(*names)
 
     stars = near(met.select(*names).where((F.col("a") != F.col("ua")) | (F.col("b") != F.col("ub"))).distinct())
@@ -189,13 +189,17 @@ def components(docs: DataFrame, percent: int = 85) -> DataFrame:
     # What is still apart although it met in an entry: those outside the first one's group, with everyone else there
     placed = met.join(groups.select(F.col("node").alias("v"), "component"), "v", "left").withColumn("own", F.coalesce("component", "v")).drop("component")
     placed = placed.join(groups.select(F.col("node").alias("u"), F.col("component").alias("c")), "u", "left").withColumn("main", F.coalesce("c", "u")).drop("c")
-    outside = cut(placed.where("own != main").select("entry", F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("own").alias("uown"), "main"))
+    outside = placed.where("own != main").select("entry", F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("own").alias("uown"), "main")
     everyone = placed.where((F.col("v") != F.col("u")) | (F.col("a") != F.col("ua")) | (F.col("b") != F.col("ub"))).select("entry", "v", "a", "b", "own")
-    size = sets.select("v", "a", "b", "n", "signature")
-    apart = (everyone.join(size, ["v", "a", "b"]).join(outside.join(others, ["u", "ua", "ub"]), "entry")
-             .where((F.col("own") != F.col("uown")) & ((F.col("own") == F.col("main")) | (F.col("u") < F.col("v"))) & _near(percent)))
-    links = links.unionByName(confirmed(docs, apart.select(*names).distinct(), percent))
-    groups = _groups(cut(links))
+    everyone = everyone.join(outside.select("entry").distinct(), "entry", "left_semi")
+    # Of all entries that two documents share, the first one pairs them
+    here = F.element_at(F.array_intersect("entries", "uentries"), 1) == F.col("entry")
+    apart = cut(everyone.join(sets, ["v", "a", "b"]).join(outside.join(others, ["u", "ua", "ub"]), "entry")
+                .where((F.col("own") != F.col("uown")) & ((F.col("own") == F.col("main")) | (F.col("u") < F.col("v"))) & _near(percent) & here)
+                .select(*names))
+    more = cut(confirmed(docs, apart, percent))
+    if more.limit(1).count():
+        groups = _groups(links.unionByName(more))
     own = rows.join(nodes, ["a", "b"], "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
     has = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     return own.select("doc_id", "n_shingles", F.when(has, F.coalesce("component", "id")).otherwise(F.col("doc_id")).alias("component_id"))

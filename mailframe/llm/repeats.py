@@ -95,7 +95,7 @@ SEGMENT_TYPES = {"name": pa.int64(), "body": pa.int32(), "id": pa.int64(), "mark
 
 def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The segments of texts; those that an earlier text of the same batch has are covered at once."""
-    for batch in pieces_of(batches, "text", 8 << 20):
+    for batch in pieces_of(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         names, bodies, text, at, n, recurs = segments(data, offsets)
         if not len(names):
@@ -182,7 +182,7 @@ def scatter(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the segments that are to be compared, or of each of their windows."""
-    for batch in pieces_of(batches, "text", 4 << 20):
+    for batch in pieces_of(batches, "text"):
         keys, ids, marks, places, parts = [], [], [], [], []
         for i, mark, text, asked in zip(*(batch.column(c).to_pylist() for c in ("id", "mark", "text", "asked"))):
             data = text.encode()
@@ -202,7 +202,7 @@ def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments in order of name and place: the runs of windows that an earlier segment of their name has."""
     seen, name, before = np.zeros(0, np.uint64), None, None
-    for batch in pieces_of(batches, "part", 8 << 20):
+    for batch in pieces_of(batches, "part"):
         places = [batch.column(c).to_numpy() for c in ("name", "id", "mark", "at")]
         once = first_of(*places)  # a document that is there twice counts once
         once[0] = before != tuple(x[0] for x in places)
@@ -241,7 +241,7 @@ def drop(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.Record
 
     As text, what is left of a character that was cut apart goes too.
     """
-    for batch in pieces_of(batches, "text", 8 << 20):
+    for batch in pieces_of(batches, "text"):
         spans, kept = [], []
         for text, covered in zip(batch.column("text").to_pylist(), batch.column("covered").to_pylist()):
             data, gone = text.encode(), []

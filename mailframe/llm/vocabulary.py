@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-TABLE_LIMIT = 1_000_000
+TABLE_LIMIT = 500_000  # chunks, about 200 bytes each
 
 # A blank with white space (or the end) on both sides is part of a longer run.
 _IN_RUN = re.compile(r"\s (?:\s|\Z)|\A ")
