@@ -1,7 +1,7 @@
 """Byte-pair encoding of whole texts, and decoding back to text.
 
 Encoding splits texts into chunks at blanks, keeps a table of the distinct
-chunks a worker has met, encodes each of them once with the tokenizer, and
+chunks a task has met, encodes each of them once with the tokenizer, and
 joins the ids back to the texts by position.  Decoding joins ids with the
 vocabulary's pieces and puts the pieces' bytes together.
 
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from mailframe.llm.shared import pieces_of
-from mailframe.llm.vocabulary import kept_table, library_table
+from mailframe.llm.vocabulary import library_table
 
 
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -28,7 +28,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = kept_table("ids", tokenizer_json, library_table)
+        table = library_table(tokenizer_json)
         for batch in pieces_of(batches, "text"):
             values, counts = table.look_up([x or "" for x in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_lists(values, counts)], ["doc_id", "ids"])

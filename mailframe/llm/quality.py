@@ -34,6 +34,7 @@ CORE_SHARE = 0.75
 MEDIAN_CHI2 = 3.357  # of a chi-squared variable with four degrees of freedom
 MAX_DISTANCE2 = 80.0
 MIN_GROUP = 50
+FEW_GROUPS = 20_000  # rows of about 250 bytes
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -119,9 +120,9 @@ def _estimate(core: DataFrame) -> DataFrame:
     return out.select("g", *[f"m{i}" for i in range(FIGURES)], *[f"l{i}{j}" for i, j in pairs], spread.alias("spread"))
 
 
-def _distance() -> Column:
+def _distance(x: list[Column] | None = None) -> Column:
     root = {(i, j): F.col(f"l{i}{j}") for i in range(FIGURES) for j in range(i + 1)}
-    return distance2([F.col(f"x{i}") for i in range(FIGURES)], [F.col(f"m{i}") for i in range(FIGURES)], root)
+    return distance2(x or [F.col(f"x{i}") for i in range(FIGURES)], [F.col(f"m{i}") for i in range(FIGURES)], root)
 
 
 def _nearest(vectors: DataFrame, distance: Column, share: float) -> DataFrame:
@@ -166,15 +167,22 @@ def learn(measured: DataFrame) -> DataFrame:
     return cut(groups.join(fit(vectors.join(groups, "own").drop("own")), "g").drop("g"))
 
 
+def _with_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Join each group's limits; they are few, and sent to all tasks only if they are."""
+    rows = rows.withColumn("own", group_key(F.col("lang"), F.col("source")))
+    return rows.join(F.broadcast(limits) if limits.count() <= FEW_GROUPS else limits, "own", "left")
+
+
+def verdict(c: Column) -> Column:
+    """Whether a document with counts ``c`` passes, beside its group's limits."""
+    far = _distance(vector(c)) / F.col("scale")
+    return ~base_failed(c) & F.coalesce(far <= MAX_DISTANCE2, F.lit(True))
+
+
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``kept`` and ``distance2`` to rows with lang, source and counts ``c``."""
-    own = measured.withColumn("own", group_key(F.col("lang"), F.col("source")))
-    for i, x in enumerate(vector(F.col("c"))):
-        own = own.withColumn(f"x{i}", x)
-    far = _distance() / F.col("scale")
-    judged = own.join(limits, "own", "left").withColumn("distance2", far)
-    kept = ~base_failed(F.col("c")) & F.coalesce(F.col("distance2") <= MAX_DISTANCE2, F.lit(True))
-    return judged.select(*measured.columns, "distance2", kept.alias("kept"))
+    far = (_distance(vector(F.col("c"))) / F.col("scale")).alias("distance2")
+    return _with_limits(measured, limits).select(*measured.columns, far, verdict(F.col("c")).alias("kept"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -189,6 +197,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     document id, which may repeat; no text is shuffled.
     """
     limits = learn(measure(docs))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["lang"].alias("lang"),
-                       docs["source"].alias("source"), counts(docs["text"]).alias("c"))
-    return judge(rows, limits).where("kept").select("doc.*")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["lang"].alias("lang"), docs["source"].alias("source"))
+    return _with_limits(rows, limits).where(let(counts(F.col("doc.text")), verdict)).select("doc.*")
