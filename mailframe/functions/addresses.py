@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 QUOTED = r'"(?:[^"\\]|\\.)*+"?'
 ENTRY = r'(?:' + QUOTED + r'|<[^>]*+>?|\([^)]*+\)?|[^,;"<(])++'
-GROUP_PREFIX = r'^[^"<>()@,;:]*:'
+GROUP_PREFIX = r'^(?:"(?:[^"\\]|\\.)*+"[ \t\r\n]*|[^"<>()@,;:]*):'
 ANGLE_ADDR = r'^((?:"(?:[^"\\]|\\.)*+"|\([^)]*+\)|[^"<(])*+)<([^>]*+)>?'
 COMMENT = r'\(([^)]*+)\)?'
 QUOTED_OR_COMMENT = r'("(?:[^"\\]|\\.)*+"?)|\([^)]*+\)?'

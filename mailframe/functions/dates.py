@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # [day name,] day month year hh:mm[:ss] [zone] [(comment)]
 DATE_PATTERN = (
-    r"^[ \t\n]*(?:[A-Za-z]+[ \t]*,?[ \t\n]*)?"
-    r"([0-9]{1,2})[ \t\n]+([A-Za-z]{3})[A-Za-z]*\.?[ \t\n]+([0-9]{1,4})[ \t\n]+"
+    r"^[ \t\r\n]*(?:[A-Za-z]+[ \t]*,?[ \t\r\n]*)?"
+    r"([0-9]{1,2})[ \t\r\n]+([A-Za-z]{3})\.?[ \t\r\n]+([0-9]{1,4})[ \t\r\n]+"
     r"([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?"
-    r"(?:[ \t\n]*([+-][0-9]{4}|[A-Za-z]+))?"
-    r"[ \t\n]*(?:\([^)]*\)[ \t\n]*)?$"
+    r"(?:[ \t\r\n]*([A-Za-z+-][^ \t\r\n()]*))?"
+    r"[ \t\r\n]*(?:\([^)]*\)[ \t\r\n]*)?$"
 )
 
 # English month abbreviations, January first.

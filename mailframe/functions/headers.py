@@ -4,7 +4,7 @@ A message is a header block, an empty line and a body.  A header line has
 the form ``Name: value`` (name: printable ASCII other than ':'); a line that
 starts with a space or tab continues the previous header, its line break
 kept.  The block ends at the first empty line or at the first line of
-neither form.  Everything here is a regular expression evaluated in the
+neither form.  Lines end in LF or CRLF.  Everything here is a regular expression evaluated in the
 JVM, so it stays inside whole-stage code generation.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Header lines followed by their continuation lines, repeated.  Possessive
 # quantifiers keep the matcher from backtracking over long folded lists.
-HEADER_BLOCK = r"^((?:[!-9;-~]++:[^\n]*+(?:\n[ \t][^\n]*+)*+(?:\n|$))*+)"
+HEADER_BLOCK = r"(?d)^((?:[!-9;-~]++:[^\n]*+(?:\n[ \t][^\n]*+)*+(?:\n|$))*+)"
 
 # Header name -> output column, in the order the header columns are emitted.
 HEADER_COLUMNS = [
@@ -48,8 +48,8 @@ def header_value(block: Column, name: str) -> Column:
     The value starts after the colon and any spaces or tabs, keeps folded
     continuation lines with their line breaks and drops the final one.
     """
-    pattern = r"(?im)^" + re.escape(name) + r":[ \t]*+([^\n]*+(?:\n[ \t][^\n]*+)*+)"
-    return F.regexp_extract(block, pattern, 1)
+    pattern = r"(?imd)^" + re.escape(name) + r":[ \t]*+([^\n]*+(?:\n[ \t][^\n]*+)*+)"
+    return F.rtrim(F.regexp_extract(block, pattern, 1), F.lit("\r"))
 
 
 def raw_body(message: Column, block: Column) -> Column:
@@ -60,20 +60,9 @@ def raw_body(message: Column, block: Column) -> Column:
     is neither a header nor empty, that line starts the body.
     """
     rest = F.substring(message, F.length(block) + 1, F.lit(2147483647))
-    return F.when(F.substring(rest, 1, 1) == F.lit("\n"), F.substring(rest, 2, 2147483647)).otherwise(rest)
+    return F.regexp_replace(rest, r"\A\r?\n", "")
 
 
 def rtrim_space(c: Column) -> Column:
     """Remove Unicode white space from the end of a string."""
     return F.regexp_replace(c, r"(?U)\s+$", "")
-
-
-def content_type(block: Column) -> Column:
-    """Lower-cased media type of the Content-Type header ('' when absent)."""
-    value = header_value(block, "Content-Type")
-    return F.lower(F.regexp_extract(value, r"^\s*([^;\s]+)", 1))
-
-
-def transfer_encoding(block: Column) -> Column:
-    value = header_value(block, "Content-Transfer-Encoding")
-    return F.lower(F.trim(F.regexp_replace(value, r"\s+", " ")))

@@ -15,7 +15,10 @@ A part that cannot be decoded gives ''.
 
 from __future__ import annotations
 
+import base64
+import codecs
 import email
+import re
 from email import policy as email_policy
 
 import pandas as pd
@@ -30,15 +33,22 @@ ENCODED = ("base64", "quoted-printable")
 def _part_text(part) -> str:
     try:
         cte = (part.get("Content-Transfer-Encoding", "") or "").strip().lower()
-        if cte in ENCODED:
-            data = part.get_payload(decode=True) or b""
-            charset = part.get_content_charset() or "utf-8"
-            try:
-                return data.decode(charset, errors="replace")
-            except LookupError:
-                return data.decode("utf-8", errors="replace")
         payload = part.get_payload()
-        return payload if isinstance(payload, str) else ""
+        if not isinstance(payload, str):
+            return ""
+        charset = part.get_content_charset() or "utf-8"
+        try:
+            codecs.lookup(charset)
+        except LookupError:
+            charset = "utf-8"
+        if cte == "base64":
+            data = base64.b64decode("".join(payload.split()), validate=True)
+            return data.decode(charset, errors="replace")
+        if cte == "quoted-printable":
+            joined = re.sub(r"=[ \t]*\r?(?:\n|\Z)", "", payload)
+            return re.sub(r"(?:=[0-9A-Fa-f]{2})+",
+                          lambda m: bytes.fromhex(m[0].replace("=", "")).decode(charset, errors="replace"), joined)
+        return payload
     except Exception:
         return ""
 

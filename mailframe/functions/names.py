@@ -12,7 +12,7 @@ that contain ``=?`` or ``&`` (see :func:`with_decoded_name`).
 from __future__ import annotations
 
 import html
-from email.header import decode_header, make_header
+from email.header import decode_header
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,8 @@ def _decode_one(value):
     if value is None or value == "":
         return None
     try:
-        text = str(make_header(decode_header(value)))
+        text = "".join(part if isinstance(part, str) else part.decode(charset or "raw-unicode-escape")
+                       for part, charset in decode_header(value))
     except Exception:
         text = value
     text = html.unescape(text.strip())

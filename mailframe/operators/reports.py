@@ -7,6 +7,8 @@ end in ``TakeOrderedAndProject`` rather than a global sort.
 
 from __future__ import annotations
 
+import re
+
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,9 +30,19 @@ def term_matches(subject: Column, body: Column, term: str) -> Column:
         F.coalesce(F.contains(F.lower(body), t), F.lit(False))
 
 
+def term_position(body: Column, term: str) -> Column:
+    """Where the term first occurs in the body, from 1; 0 where it doesn't.
+
+    Counted in the body itself: lower-casing can lengthen what comes before.
+    """
+    upto = F.regexp_extract(body, r"(?isu)\A(.*?)" + re.escape(term), 1)
+    found = F.contains(F.lower(body), F.lower(F.lit(term)))
+    return F.when(found, F.length(upto) + 1).when(body.isNotNull(), 0)
+
+
 def term_context(body: Column, term: str) -> Column:
     """160 characters of body from 40 before the first match, clamped to the start."""
-    pos = F.instr(F.lower(body), F.lower(F.lit(term)))
+    pos = term_position(body, term)
     return F.substring(body, F.greatest(F.lit(1), pos - 40), F.lit(160))
 
 
@@ -42,11 +54,12 @@ def daily_volume(emails: DataFrame) -> DataFrame:
 
 
 def top_senders(emails: DataFrame, persons: DataFrame, k: int = 25) -> DataFrame:
-    joined = emails.select("from_person_id").join(
+    sent = emails.groupBy("from_person_id").agg(F.count(F.lit(1)).alias("sent"))
+    joined = sent.join(
         persons.select(F.col("person_id").alias("from_person_id"), "display_name", "email"),
         "from_person_id")
     sender = F.coalesce(F.col("display_name"), F.col("email")).alias("sender")
-    return (joined.groupBy(sender).agg(F.count(F.lit(1)).alias("n"))
+    return (joined.groupBy(sender).agg(F.sum("sent").alias("n"))
             .orderBy(F.desc("n"), F.asc("sender")).limit(k))
 
 
@@ -61,7 +74,7 @@ def keyword_context(emails: DataFrame, term: str = "license") -> DataFrame:
     hits = emails.filter(term_matches(F.col("subject"), F.col("body"), term))
     return hits.select(
         "email_id",
-        F.instr(F.lower(F.col("body")), F.lower(F.lit(term))).cast("int").alias("match_pos"),
+        term_position(F.col("body"), term).cast("int").alias("match_pos"),
         term_context(F.col("body"), term).alias("context"))
 
 

@@ -142,7 +142,7 @@ def late_alerts(spark: SparkSession, out: str) -> DataFrame:
 def in_arrival_order(batch: DataFrame) -> DataFrame:
     """Renumber ``src_seq`` by arrival (loaded_at, then src_seq) within a micro-batch."""
     keyed = batch.withColumn("_arrival", F.unix_micros("loaded_at"))
-    ordered = dense_ids(keyed, ["_arrival", "src_seq"], "_order")
+    ordered = dense_ids(keyed, ["_arrival", "src_seq"], "_order", bucket_width=3_600_000_000)  # an hour
     return ordered.drop("src_seq", "_arrival").withColumnRenamed("_order", "src_seq")
 
 
@@ -151,7 +151,7 @@ def start_ingest(stream: DataFrame, root: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         name = f"stream-{batch_id}"
-        if name in W.committed_batches(spark, root):
+        if W.is_committed(spark, root, name):
             return
         load.merge_batch(spark, root, in_arrival_order(batch), name)
     return _start(stream, merge, checkpoint, available_now)

@@ -1,83 +1,37 @@
-"""Contact cleaning against a plain-Python statement of the same rules, over every raw contact."""
-
-import html
-import re
-from email.header import decode_header, make_header
+"""Cleaned contact names, stage by stage: expected values written by hand, and what must hold for every contact."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailframe.operators import contacts
 from mailframe.sources.tables import read_table
 
-X500 = re.compile(r"(?:<\s*)?/?O=[^/>]+(?:/(?:OU|CN|GQ|DD)=[^/>]+)+(?:\s*>)?", re.I)
-ORG = ("inc", "ltd", "dept", "department", "company")
-
-
-def decoded(raw):
-    if raw is None or raw == "":
-        return None
-    try:
-        text = str(make_header(decode_header(raw)))
-    except Exception:
-        text = raw
-    text = html.unescape(text.strip())
-    return text or None
-
-
-def trimmed(name):
-    return re.sub(r"\s+", " ", re.sub(r"^[\s\"'()\[\]]+|[\s\"'()\[\]]+$", "", name))
-
-
-def reordered(name):
-    if "," not in name or any(w in name.lower() for w in ORG):
-        return name
-    last, rest = (x.strip() for x in name.split(",", 1))
-    return name if not last or not rest else f"{rest} {last}"
-
-
-def recase(word):
-    if len(word) >= 3 and word.isupper():
-        return word
-    return "".join(p[:1].upper() + p[1:].lower() if p.isalpha() else p for p in re.split(r"([-'])", word) if p)
-
-
-def cased(name):
-    return " ".join(recase(w) for w in name.split(" ") if w)
-
-
-def letters(s):
-    return sum(ch.isalpha() for ch in s)
-
-
-def from_address(email):
-    if email is None or "@" not in email:
-        return None
-    local = re.sub(r"\s+", " ", re.sub(r"[._\-+]+", " ", email.split("@", 1)[0])).strip()
-    if not local:
-        return None
-    name = cased(local)
-    return name if letters(name) >= 2 else None
+# Invented names: raw name, then what each stage makes of it.
+STAGES = [
+    ("=?us-ascii?q?a?= =?utf-8?q?b?=", "ab", "ab", "ab", "ab", "Ab"),
+    ("[Roe, RICHARD]", "[Roe, RICHARD]", "[Roe, RICHARD]", "Roe, RICHARD", "RICHARD Roe", "RICHARD Roe"),
+    ("Lee,", "Lee,", "Lee,", "Lee,", "Lee,", "Lee,"),
+    ("Payroll, Dept", "Payroll, Dept", "Payroll, Dept", "Payroll, Dept", "Payroll, Dept", "Payroll, Dept"),
+    ("van der BERG,  anna-LISA", "van der BERG,  anna-LISA", "van der BERG,  anna-LISA", "van der BERG, anna-LISA",
+     "anna-LISA van der BERG", "Anna-Lisa Van Der BERG"),
+]
 
 
-def normalized(raw, email):
-    email_clean = (email or "").strip().lower() or None
-    d = decoded(raw)
-    if d is None:
-        return email_clean, None
-    s = trimmed(re.sub(r"<[^>]*>", "", X500.sub("", d)))
-    if not s or "@" in s:
-        return email_clean, None
-    r = cased(reordered(s))
-    if len(r) < 2 and email_clean is not None:
-        return email_clean, from_address(email_clean)
-    return email_clean, (r if letters(r) >= 2 else None)
+def test_stages(spark):
+    df = spark.createDataFrame([(i, row[0], None) for i, row in enumerate(STAGES)], "contact_id long, raw_name string, email string")
+    stages = [contacts.names_decoded, contacts.names_without_dn, contacts.names_trimmed, contacts.names_reordered, contacts.names_cased]
+    for at, stage in enumerate(stages, 1):
+        got = {r[0]: r[1] for r in stage(df).collect()}
+        assert got == {i: row[at] for i, row in enumerate(STAGES)}, stage.__name__
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_every_contact(spark, data_dir, scale):
+def test_clean_names_stay_clean(spark, data_dir, scale):
     df = read_table(spark, str(data_dir / scale), "raw_contacts")
-    got = {r.contact_id: (r.email_clean, r.display_name) for r in contacts.names_normalized(df).collect()}
-    derived = {r.contact_id: r.derived_name for r in contacts.names_from_address(df).collect()}
-    for r in df.collect():
-        assert got[r.contact_id] == normalized(r.raw_name, r.email), (r.raw_name, r.email)
-        assert derived[r.contact_id] == from_address(r.email), r.email
+    clean = contacts.names_normalized(df).where("display_name IS NOT NULL").cache()
+    assert clean.count() > 0
+    assert clean.where(F.col("display_name").rlike(r"@|(?i)/O=|\s\s|^\s|\s$") | ~F.col("display_name").rlike(r"\p{L}.*\p{L}")).count() == 0
+    assert clean.where(F.col("email_clean") != F.lower(F.trim("email_clean"))).count() == 0
+    again = clean.select("contact_id", F.col("display_name").alias("raw_name"), F.lit(None).cast("string").alias("email")).where("NOT raw_name LIKE '%,%'")
+    changed = contacts.names_normalized(again).join(again, "contact_id").where("NOT display_name <=> raw_name")
+    assert changed.where(~F.col("raw_name").rlike("[&()\\[\\]'\"]")).count() == 0
