@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mailframe.llm import bpe, jobs, mixing, near_duplicates, quality, repeats
 from mailframe.llm.shared import saved
-from mailframe.sources.tables import table_path
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the stored documents."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    docs = jobs.documents(spark, tables_dir)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables_dir), "pipeline/" + name.replace(" ", "_"))
     return docs

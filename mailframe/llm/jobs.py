@@ -8,6 +8,7 @@ environment variable TOKENIZER_DIR names, or in ``tokenizer_dir``.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +32,16 @@ def tokenizer_json(name: str, tokenizer_dir: str | None = None) -> str:
         return file.read()
 
 
-def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored documents.  Python workers then look for this package where it was found here."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = tokenizer_json("byte_bpe_50k.json", tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(_documents(spark, tables_dir), tokenizer), tokenizer)
+    decoded = bpe.decode(bpe.encode(documents(spark, tables_dir), tokenizer), tokenizer)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
@@ -46,24 +49,24 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
-    return near_duplicates.components(_documents(spark, tables_dir)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates.components(documents(spark, tables_dir)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited version, and how alike they are."""
-    return fingerprints.compare(_documents(spark, tables_dir))
+    return fingerprints.compare(documents(spark, tables_dir))
 
 
 def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents' token ids as ORC, read them back, and describe what the files hold."""
     path = work_dir(spark, "token_ids")
-    token_files.write(_documents(spark, tables_dir), path, tokenizer_json("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    token_files.write(documents(spark, tables_dir), path, tokenizer_json("word_bpe_49k.json", tokenizer_dir), end_id=1)
     return token_files.checksums(token_files.read(spark, path))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that occurred before."""
-    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    docs = documents(spark, tables_dir).select("doc_id", "text")
     gone = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return (repeats.without_repeats(docs, ["doc_id"]).select(
         "row.doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
@@ -72,20 +75,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards of near equal size."""
-    return sharding.assign(_documents(spark, tables_dir), SHARDS).select(
+    return sharding.assign(documents(spark, tables_dir), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document, and whether it is kept."""
-    measured = quality.measure(_documents(spark, tables_dir))
+    measured = quality.measure(documents(spark, tables_dir))
     return quality.judge(measured, quality.learn(measured)).select(
         "doc_id", "c.*", quality.base_failed(F.col("c")).alias("base_failed"), "kept", "distance2")
 
 
 def token_budget(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many tokens every document has, and whether it exceeds a context of 2,048."""
-    counts = token_counts.count_tokens(_documents(spark, tables_dir), tokenizer_json("word_bpe_49k.json", tokenizer_dir))
+    counts = token_counts.count_tokens(documents(spark, tables_dir), tokenizer_json("word_bpe_49k.json", tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -96,5 +99,5 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into a mix with fixed weights of sources."""
-    mixed = mixing.mix(_documents(spark, tables_dir), SOURCE_WEIGHTS, MIX_SHARE)
+    mixed = mixing.mix(documents(spark, tables_dir), SOURCE_WEIGHTS, MIX_SHARE)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
