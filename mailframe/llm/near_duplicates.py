@@ -9,9 +9,11 @@ the distance is missed, and documents with 85 % of their shingles in common lie
 within it but for about two pairs in a million.
 
 Entries that many documents share are not expanded into all pairs.  The
-document with the smallest id is compared with all others first; documents
-that are linked by then need no further comparison with one another, and only
-those still apart are paired.  Every link counts only if the full sets confirm it.
+document with the smallest id is compared with all others first.  Documents that are
+linked by then need no further comparison with one another.  Those still apart
+are dealt to blocks, each with an index of its shingles, and all that share an
+entry with a block's documents stream past it; no pair is written down unless it
+links two groups.  Every link counts only if the full sets confirm it.
 
 Texts without words are linked with nothing.  Equal sets are one node.  Rows
 that share an id are one document; rows without an id are linked with nothing.
@@ -33,7 +35,8 @@ from mailframe.operators.graph import connected_components
 SHINGLE = 5
 CHUNKS, CHUNK = 6, 4
 DISTANCE = 2 * CHUNKS - 1
-SMALL = 100_000  # rows of at most 40 bytes that may be broadcast
+SMALL = 100_000  # rows of at most 60 bytes that may be broadcast
+BLOCK = 1_000_000  # shingles in the index of a block, about 40 bytes each
 
 _factors = np.random.default_rng(85).integers(0, 1 << 63, CHUNKS * CHUNK + SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -160,6 +163,73 @@ def _near(percent: int) -> Column:
     return ((100 * F.least("n", "un") >= percent * F.greatest("n", "un")) & (differing <= DISTANCE))
 
 
+class Block:
+    """An index of several documents' shingles that finds which of them another document is linked with."""
+
+    def __init__(self, percent: int):
+        self.percent, self.sets, self.groups = percent, [], []
+        self.shingles: np.ndarray | None = None
+
+    def add(self, found: np.ndarray, group: int) -> None:
+        self.sets.append(found)
+        self.groups.append(group)
+
+    def linked_groups(self, other: np.ndarray) -> list[int]:
+        """The groups of the documents that have enough in common with ``other``."""
+        if not self.sets:
+            return []
+        if self.shingles is None:
+            self.sizes, self.of = np.array([len(x) for x in self.sets]), np.array(self.groups)
+            joined = np.concatenate(self.sets)
+            order = np.argsort(joined)
+            self.shingles, self.owners = joined[order], np.repeat(np.arange(len(self.sets)), self.sizes)[order]
+            self.sets = [None]
+        low, high = np.searchsorted(self.shingles, other, "left"), np.searchsorted(self.shingles, other, "right")
+        many = high - low
+        hits = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        shared = np.bincount(self.owners[hits], minlength=len(self.sizes))
+        return np.unique(self.of[100 * shared >= self.percent * (self.sizes + len(other) - shared)]).tolist()
+
+
+def links_between_groups(docs: DataFrame, met: DataFrame, outside: DataFrame, percent: int) -> DataFrame:
+    """(u, v): a document v, and another group u that it is linked with.
+
+    ``met`` (entry, v, a, b, own) holds the documents of each entry with their groups, ``outside``
+    (entry, v, a, b, own, n) those to compare with all others there.  Each of the latter has its
+    place in a block of the entry where most of them meet, so that a family shares few blocks.
+    """
+    many = outside.groupBy("entry").agg(F.count(F.lit(1)).alias("many"))
+    homes = (outside.join(many, "entry").groupBy("v", "a", "b", "own", "n")
+             .agg(F.max(F.struct("many", "entry")).alias("top")).withColumn("home", F.col("top.entry")))
+    blocks = homes.groupBy("home").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    homes = cut(homes.join(blocks, "home").select("home", F.pmod(F.xxhash64("v", "a"), F.col("blocks")).alias("part"), "v", "a", "b", "own"))
+    calls = outside.select("entry", "v", "a", "b").join(homes.drop("own"), ["v", "a", "b"]).select("entry", "home", "part").distinct()
+    asked = cut(met.join(calls, "entry").select("home", "part", "v", "a", "b", "own").distinct().withColumn("role", F.lit(1))
+                .unionByName(homes.withColumn("role", F.lit(0))).withColumnRenamed("v", "id"))
+    if asked.count() <= SMALL:
+        asked = F.broadcast(asked)
+    texts = docs.select(docs["doc_id"].cast("long").alias("id"), docs["text"].cast("string").alias("text"))
+    together = texts.join(asked, "id").repartition("home", "part").sortWithinPartitions("home", "part", "role")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, block = None, Block(percent)
+        for batch in pieces_of(batches, "text"):
+            found = []
+            columns = [batch.column(c).to_pylist() for c in ("home", "part", "role", "id", "a", "b", "own")]
+            for (home, part, role, i, a, b, own), other in zip(zip(*columns), shingle_sets(batch.column("text"))):
+                if place != (home, part):
+                    place, block = (home, part), Block(percent)
+                if digest(other) != (a, b):
+                    continue  # another text under the same id
+                if role == 0:
+                    block.add(other, own)
+                else:
+                    found += [(group, i) for group in block.linked_groups(other) if group != own]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["u", "v"])
+
+    return together.mapInArrow(run, "u long, v long").distinct()
+
+
 def components(docs: DataFrame, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that links reach from each document."""
     rows = cut(described(docs))
@@ -171,11 +241,11 @@ def components(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = sets.select("v", "a", "b", F.explode("entries").alias("entry"))
     firsts = members.groupBy("entry").agg(F.min(F.struct("v", "a", "b")).alias("first"), F.count(F.lit(1)).alias("many")).where("many > 1")
     met = cut(members.join(firsts, "entry").select("entry", "v", "a", "b", F.col("first.v").alias("u"), F.col("first.a").alias("ua"), F.col("first.b").alias("ub")))
-    others = sets.select(F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("n").alias("un"), F.col("signature").alias("usignature"), F.col("entries").alias("uentries"))
+    others = sets.select(F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("n").alias("un"), F.col("signature").alias("usignature"))
     names = ["v", "a", "b", "u", "ua", "ub"]
 
     def near(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(sets.drop("entries"), ["v", "a", "b"]).join(others.drop("uentries"), ["u", "ua", "ub"])
+        full = pairs.join(sets.drop("entries"), ["v", "a", "b"]).join(others, ["u", "ua", "ub"])
         return full.where(_near(percent)).select(*names)
 
     stars = near(met.select(*names).where((F.col("a") != F.col("ua")) | (F.col("b") != F.col("ub"))).distinct())
@@ -188,16 +258,10 @@ def components(docs: DataFrame, percent: int = 85) -> DataFrame:
     groups = _groups(links)
     # What is still apart although it met in an entry: those outside the first one's group, with everyone else there
     placed = met.join(groups.select(F.col("node").alias("v"), "component"), "v", "left").withColumn("own", F.coalesce("component", "v")).drop("component")
-    placed = placed.join(groups.select(F.col("node").alias("u"), F.col("component").alias("c")), "u", "left").withColumn("main", F.coalesce("c", "u")).drop("c")
-    outside = placed.where("own != main").select("entry", F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("own").alias("uown"), "main")
-    everyone = placed.where((F.col("v") != F.col("u")) | (F.col("a") != F.col("ua")) | (F.col("b") != F.col("ub"))).select("entry", "v", "a", "b", "own")
-    everyone = everyone.join(outside.select("entry").distinct(), "entry", "left_semi")
-    # Of all entries that two documents share, the first one pairs them
-    here = F.element_at(F.array_intersect("entries", "uentries"), 1) == F.col("entry")
-    apart = cut(everyone.join(sets, ["v", "a", "b"]).join(outside.join(others, ["u", "ua", "ub"]), "entry")
-                .where((F.col("own") != F.col("uown")) & ((F.col("own") == F.col("main")) | (F.col("u") < F.col("v"))) & _near(percent) & here)
-                .select(*names))
-    more = cut(confirmed(docs, apart, percent))
+    placed = placed.join(groups.select(F.col("node").alias("u"), F.col("component").alias("c")), "u", "left").withColumn("main", F.coalesce("c", "u"))
+    placed = cut(placed.select("entry", "v", "a", "b", "own", (F.col("own") != F.col("main")).alias("outside")))
+    outside = cut(placed.where("outside").drop("outside").join(sets.select("v", "a", "b", "n"), ["v", "a", "b"]))
+    more = cut(links_between_groups(docs, placed.drop("outside"), outside, percent))
     if more.limit(1).count():
         groups = _groups(links.unionByName(more))
     own = rows.join(nodes, ["a", "b"], "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -1,5 +1,6 @@
 """Near duplicates and repeated passages against plain comparisons of all texts."""
 import hashlib
+import random
 import re
 
 from mailframe.llm import near_duplicates, repeats
@@ -43,6 +44,21 @@ def test_many_near_copies_of_one_text(spark):
     assert {r.component_id for r in got} == {0} and len(got) == 400
 
 
+def test_a_family_on_both_sides_of_the_threshold(spark, monkeypatch):
+    """Made-up edits of one text: some link only through others, many are linked with none."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3_000)
+    rng, base, rows = random.Random(8), [f"w{i}" for i in range(150)], []
+    for i in range(240):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 7)):
+            words[at] = f"edit{rng.randrange(4)}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates.components(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = plain_components(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert 20 < len({c for _, c in want.values()}) < 220
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = near_duplicates.components(odd_docs).collect()
     assert len(got) == odd_docs.count()
