@@ -256,10 +256,14 @@ def components(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = cut(links.unionByName(placed_ids.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("u"), F.col("id").alias("v"))))
 
     groups = _groups(links)
-    # What is still apart although it met in an entry: those outside the first one's group, with everyone else there
-    placed = met.join(groups.select(F.col("node").alias("v"), "component"), "v", "left").withColumn("own", F.coalesce("component", "v")).drop("component")
+    # What is still apart although it met in an entry: those outside the first one's group, with everyone else there.
+    # The first one has been compared with all, so an entry counts only if the others are of several groups.
+    placed = met.where((F.col("v") != F.col("u")) | (F.col("a") != F.col("ua")) | (F.col("b") != F.col("ub")))
+    placed = placed.join(groups.select(F.col("node").alias("v"), "component"), "v", "left").withColumn("own", F.coalesce("component", "v")).drop("component")
     placed = placed.join(groups.select(F.col("node").alias("u"), F.col("component").alias("c")), "u", "left").withColumn("main", F.coalesce("c", "u"))
     placed = cut(placed.select("entry", "v", "a", "b", "own", (F.col("own") != F.col("main")).alias("outside")))
+    mixed_entries = placed.groupBy("entry").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("entry")
+    placed = cut(placed.join(mixed_entries, "entry"))
     outside = cut(placed.where("outside").drop("outside").join(sets.select("v", "a", "b", "n"), ["v", "a", "b"]))
     more = cut(links_between_groups(docs, placed.drop("outside"), outside, percent))
     if more.limit(1).count():
