@@ -3,7 +3,8 @@
 Every function reads the archive tables it needs from ``tables_dir``
 (``<name>.parquet``), builds one lazy DataFrame plan and returns it.  Jobs
 that write (quarantine, quality figures, models, warehouse snapshots) put
-their output in a fresh folder under ``spark.checkpoint.dir``.
+their output in a fresh folder under ``spark.checkpoint.dir``; sanity
+figures of all runs share one table there.
 """
 
 from __future__ import annotations
@@ -79,12 +80,21 @@ def _warehouse(spark, tables_dir) -> model.Warehouse:
     return model.build_warehouse(Mo.parsed_messages(_raw(spark, tables_dir)), stage=_checkpointed)
 
 
+def _links(spark, tables_dir) -> model.Warehouse:
+    return model.build_links(Mo.parsed_messages(_raw(spark, tables_dir)), stage=_checkpointed)
+
+
+def _header_mentions(spark, tables_dir) -> DataFrame:
+    """Who is named in the headers; bodies are neither parsed nor stored."""
+    return _checkpointed(model.dimension_mentions(Mo.with_headers(_raw(spark, tables_dir)), keep=()), "mentions")
+
+
 def persons(spark, tables_dir):
-    return _warehouse(spark, tables_dir).persons
+    return model.persons(_header_mentions(spark, tables_dir))
 
 
 def domains(spark, tables_dir):
-    return _warehouse(spark, tables_dir).domains
+    return model.domains(_header_mentions(spark, tables_dir))
 
 
 def emails(spark, tables_dir):
@@ -92,11 +102,11 @@ def emails(spark, tables_dir):
 
 
 def email_recipients(spark, tables_dir):
-    return _warehouse(spark, tables_dir).email_recipients
+    return _links(spark, tables_dir).email_recipients
 
 
 def surrogate_keys(spark, tables_dir):
-    return model.surrogate_keys(_warehouse(spark, tables_dir))
+    return model.surrogate_keys(_links(spark, tables_dir))
 
 
 def late_arrivals(spark, tables_dir, lag_days: int = 7):
@@ -111,8 +121,19 @@ def mailbox_folder_volume(spark, tables_dir):
     return intake.mailbox_folder_volume(_raw(spark, tables_dir))
 
 
+def _quarantine(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """Write rejected records, and how many there are for each reason; both as stored."""
+    from mailframe.session import work_dir
+    out = work_dir(spark, "raw_record_validation")
+    intake.raw_record_validation(_raw(spark, tables_dir)).write.parquet(f"{out}/quarantine")
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    rejected.groupBy("reason").count().write.parquet(f"{out}/reasons")
+    return rejected, spark.read.parquet(f"{out}/reasons")
+
+
 def raw_record_validation(spark, tables_dir):
-    return intake.raw_record_validation(_raw(spark, tables_dir))
+    """The raw records set aside, read back from the quarantine table."""
+    return _quarantine(spark, tables_dir)[0]
 
 
 def auto_mail_classifier(spark, tables_dir):
@@ -387,16 +408,13 @@ def analysis_report_run(spark, tables_dir, term: str = "contract"):
     return analysis.report_run(_stored(spark, tables_dir), term)
 
 
-def sanity_check_run(spark, tables_dir):
+def sanity_check_run(spark, tables_dir, figures: str | None = None):
+    """One figure per check; every run is added to one table, ``figures``, with its time."""
     from mailframe.plans import analysis
-    from mailframe.session import work_dir
-    return analysis.sanity_run(_stored(spark, tables_dir), f"{work_dir(spark, 'sanity_check_run')}/figures")
+    from mailframe.session import checkpoint_root
+    return analysis.sanity_run(_stored(spark, tables_dir), figures or f"{checkpoint_root(spark)}/mailframe/sanity_figures")
 
 
 def raw_record_quarantine(spark, tables_dir):
-    """Write rejected raw records to a quarantine table and report counts per reason."""
-    from mailframe.session import work_dir
-    rejected = intake.raw_record_validation(_raw(spark, tables_dir))
-    path = f"{work_dir(spark, 'raw_record_validation')}/quarantine"
-    rejected.write.parquet(path)
-    return spark.read.parquet(path).groupBy("reason").count()
+    """How many raw records were set aside for each reason."""
+    return _quarantine(spark, tables_dir)[1]

@@ -40,10 +40,13 @@ def role_rank(role: Column) -> Column:
             .when(role == "bcc", 3))
 
 
-def dimension_mentions(parsed: DataFrame) -> DataFrame:
-    """Mentions feeding persons and domains: first From plus every To/Cc/Bcc, all records."""
+def dimension_mentions(parsed: DataFrame, keep: tuple[str, ...] = ("message_key",)) -> DataFrame:
+    """Mentions feeding persons and domains: first From plus every To/Cc/Bcc, all records.
+
+    Headers are enough for them; only ``message_key`` can need the body.
+    """
     with_sender = Mo.with_senders(parsed)
-    m = Mo.candidate_mentions(with_sender, all_from=False, keep=["message_key"])
+    m = Mo.candidate_mentions(with_sender, all_from=False, keep=list(keep))
     return (m.withColumn("role_rank", role_rank(F.col("role")))
              .withColumn("domain", A.domain_of(F.col("email"))))
 
@@ -183,6 +186,16 @@ def build_warehouse(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
     return Warehouse(emails_df, persons_df, domains_df, recipients_df, keys)
 
 
+def build_links(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, stage=no_stage) -> Warehouse:
+    """The warehouse without ``emails``: no subject or body is staged for it."""
+    slim = stage(Mo.with_senders(parsed).drop("subject", "body", "in_reply_to", "msg_references"), "parsed")
+    mentions = stage(dimension_mentions(slim), "mentions")
+    persons_df, domains_df = persons(mentions, bucket_width), domains(mentions, bucket_width)
+    keys = email_keys(slim, bucket_width)
+    recipients_df = email_recipients(mentions, keys, person_keys(persons_df, domains_df))
+    return Warehouse(None, persons_df, domains_df, recipients_df, keys)
+
+
 def surrogate_keys(wh: Warehouse) -> DataFrame:
     e = wh.email_keys.select(F.lit("email").alias("kind"), F.col("message_key").alias("natural_key"),
                              F.col("email_id").alias("id"))

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mailframe import jobs
 from mailframe.operators import classify, graph, reports, similarity, sketches
@@ -224,3 +225,23 @@ def test_threads_and_depth_match_brute_force(spark, data_dir, scale):
             steps += 1
         want = (None, None) if par[cur] is not None else (steps, cur)
         assert depth[eid] == want, eid
+
+
+def test_rejected_records_are_stored_with_their_reasons(spark, tmp_path):
+    """Made-up records, one for each reason and one that passes."""
+    rows = [(1, "a/1", None), (2, "a/2", " \n "), (3, "a/3", "just text\n\nmore"), (4, "a/4", "From: a@x.test\n\nhi"),
+            (5, "a/5", "Date: Mon, 14 May 2001 16:39:00 -0700\n\nhi"),
+            (6, "a/6", "Date: Mon, 14 May 2001 16:39:00 -0700\nFrom: a@x.test\n\nhi")]
+    raw = spark.createDataFrame(rows, "src_seq long, file string, message string").withColumn("loaded_at", F.lit("2001-06-01").cast("timestamp"))
+    raw.write.parquet(str(tmp_path / "mail_raw.parquet"))
+    want = {1: "null_message", 2: "empty_message", 3: "no_headers", 4: "no_date", 5: "no_sender"}
+    assert {r.src_seq: r.reason for r in jobs.raw_record_validation(spark, str(tmp_path)).collect()} == want
+    assert {r.reason: r["count"] for r in jobs.raw_record_quarantine(spark, str(tmp_path)).collect()} == dict.fromkeys(want.values(), 1)
+
+
+def test_sanity_runs_share_one_table(spark, data_dir, tmp_path):
+    for _ in range(2):
+        figures = jobs.sanity_check_run(spark, str(data_dir / "sf0.001"), str(tmp_path / "figures"))
+        assert figures.count() == 10
+    stored = spark.read.parquet(str(tmp_path / "figures"))
+    assert stored.count() == 20 and stored.select("run_at").distinct().count() == 2

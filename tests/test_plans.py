@@ -3,6 +3,8 @@
 import pytest
 
 from mailframe import jobs
+from mailframe.operators import messages, model
+from mailframe.sources.tables import read_table
 
 
 def plan(df):
@@ -17,6 +19,13 @@ def test_reports_never_read_bodies(spark, data_dir, name):
         assert "body:" not in part.split("\n")[0]
 
 
+def test_contacts_are_found_without_parsing_bodies(spark, data_dir):
+    raw = read_table(spark, str(data_dir / "sf0.01"), "mail_raw")
+    for build in (model.persons, model.domains):
+        p = plan(build(model.dimension_mentions(messages.with_headers(raw), keep=())))
+        assert "body" not in p and "sha2" not in p
+
+
 def test_range_filter_reaches_the_scan(spark, data_dir):
     p = plan(jobs.messages_in_range(spark, str(data_dir / "sf0.01")))
     assert "PushedFilters: [IsNotNull(sent_utc), GreaterThanOrEqual(sent_utc" in p
