@@ -23,29 +23,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm.shared import pieces_of
-from mailframe.llm.vocabulary import ChunkTable, kept_table
+from mailframe.llm.vocabulary import TABLE_LIMIT, ChunkTable, kept_table
 
 
 def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How many merges a word takes, lowest rank first and leftmost among equals."""
-    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    heap = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    n, rank_of = len(symbols), ranks.get
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    # An entry is rank * n + place, so that the heap compares plain integers
+    heap = [rank * n + i for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
     heapq.heapify(heap)
     merges = 0
     while heap:
-        _, i, left, right = heapq.heappop(heap)
+        lowest, i = divmod(heapq.heappop(heap), n)
         j = after[i]
-        if symbols[i] != left or j >= len(symbols) or symbols[j] != right:
+        if j >= n or rank_of((symbols[i], symbols[j])) != lowest:
             continue  # one of the two has been merged meanwhile
         merges += 1
-        symbols[i], symbols[j] = left + right, ""
+        symbols[i], symbols[j] = symbols[i] + symbols[j], ""
         after[i] = k = after[j]
-        if k < len(symbols):
+        if k < n:
             before[k] = i
-            if (rank := ranks.get((symbols[i], symbols[k]))) is not None:
-                heapq.heappush(heap, (rank, i, symbols[i], symbols[k]))
-        if (h := before[i]) >= 0 and (rank := ranks.get((symbols[h], symbols[i]))) is not None:
-            heapq.heappush(heap, (rank, h, symbols[h], symbols[i]))
+            if (rank := rank_of((symbols[i], symbols[k]))) is not None:
+                heapq.heappush(heap, rank * n + i)
+        if (h := before[i]) >= 0 and (rank := rank_of((symbols[h], symbols[i]))) is not None:
+            heapq.heappush(heap, rank * n + h)
     return merges
 
 
@@ -61,10 +63,16 @@ def counting_table(tokenizer_json: str) -> ChunkTable:
     cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
     normal, split = tokenizer.normalizer, tokenizer.pre_tokenizer
 
+    known: dict[str, int] = {}  # chunks differ by case and punctuation more than their words do
+
     def of_word(word: str) -> int:
-        symbols = list(word)
-        symbols[-1] += end
-        return len(symbols) - count_merges(symbols, ranks)
+        if word not in known:
+            if len(known) >= TABLE_LIMIT:
+                known.clear()
+            symbols = list(word)
+            symbols[-1] += end
+            known[word] = len(symbols) - count_merges(symbols, ranks)
+        return known[word]
 
     def of_chunk(chunk: str) -> int:
         total = 0
