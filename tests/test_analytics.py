@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailframe import jobs
-from mailframe.operators import classify, graph, reports, similarity, sketches
+from mailframe.operators import classify, graph, intake, reports, similarity, sketches
 from mailframe.sources.tables import read_table, stored_warehouse
 
 UTC = datetime.timezone.utc
@@ -175,11 +175,18 @@ def test_classifier_cross_validated_quality(spark, data_dir):
     assert all(0.0 <= s.score <= 1.0 and s.is_auto_pred == (s.score >= 0.5) for s in scores)
 
 
-@pytest.mark.parametrize("name", ["late_arrivals", "message_id_conflicts", "mailbox_folder_volume",
-                                  "raw_record_validation"])
-def test_raw_checks_run_on_odd_rows(spark, data_dir, name):
-    df = getattr(jobs, name)(spark, str(data_dir / "odd"))
-    assert df.count() >= 0
+def test_intake_reports(spark):
+    """Made-up records: one late by 16 days, one by exactly the limit, a reused id, a NULL message, a NULL path."""
+    rows = [(1, "ann/inbox/1.", "Message-ID: <a>\nDate: 14 May 2001 00:00:00 +0000\n\none"),
+            (2, "ann/inbox/2.", "Message-ID: <a>\nDate: 29 May 2001 00:00:00 +0000\n\ntwo"),
+            (3, "ann/sent/1.", None), (4, None, "Message-ID: <b>\n\nsame"),
+            (5, "bob/1.", "Message-ID: <b>\nDate: 23 May 2001 00:00:00 +0000\n\nsame")]
+    raw = (spark.createDataFrame(rows, "src_seq long, file string, message string")
+           .withColumn("loaded_at", F.lit("2001-05-30").cast("timestamp")))
+    assert [(r.src_seq, r.lag_seconds) for r in intake.late_arrivals(raw).collect()] == [(1, 16 * 86400)]
+    assert [tuple(r) for r in intake.message_id_conflicts(raw).collect()] == [("<a>", 2, 2)]
+    volume = {tuple(r) for r in intake.mailbox_folder_volume(raw).collect()}
+    assert volume == {("ann", "inbox", 2, 1), ("ann", "sent", 1, 0), ("bob", "", 1, 1)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
