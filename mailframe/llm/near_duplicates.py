@@ -1,12 +1,13 @@
-"""Near-duplicate documents: MinHash signatures joined within a Hamming distance, then exact checks.
+"""Near-duplicate documents: MinHash signatures that nearly agree in a chunk meet in a join, then exact checks.
 
 A document is the set of its distinct five-word shingles.  Its signature holds
 the low 16 bits of 24 least hashes, in six chunks of four.  Two signatures that
 differ in at most 11 places have, by the pigeonhole principle, a chunk that
 differs in at most one; each chunk is therefore entered four times, each time
 without one of its values, and equal entries meet in a join.  No pair within
-the distance is missed, and documents with 85 % of their shingles in common lie
-within it but for about two pairs in a million.
+that distance is missed, and every pair that meets is checked, however far apart
+its signatures are.  Of documents with 85 % of their shingles in common, about
+two pairs in a million never meet; with 80 %, about 35 in a million.
 
 Entries that many documents share are not expanded into all pairs.  The
 document with the smallest id is compared with all others first.  Documents that are
@@ -34,7 +35,6 @@ from mailframe.operators.graph import connected_components
 
 SHINGLE = 5
 CHUNKS, CHUNK = 6, 4
-DISTANCE = 2 * CHUNKS - 1
 SMALL = 100_000  # rows of at most 60 bytes that may be broadcast
 BLOCK = 1_000_000  # shingles in the index of a block, about 40 bytes each
 
@@ -98,25 +98,24 @@ def entries(signs: np.ndarray) -> np.ndarray:
 
 
 def described(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, a, b, signature, entries) of every document."""
+    """(doc_id, n_shingles, a, b, entries) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches, "text"):
             sets = shingle_sets(batch.column("text"))
             full = [i for i, x in enumerate(sets) if len(x)]
-            signs, keys = [None] * len(sets), [None] * len(sets)
+            keys = [None] * len(sets)
             if full:
-                found = signatures([sets[i] for i in full])
-                for i, s, k in zip(full, found.view(np.int16), entries(found).view(np.int64)):
-                    signs[i], keys[i] = s, k
+                for i, k in zip(full, entries(signatures([sets[i] for i in full])).view(np.int64)):
+                    keys[i] = k
             marks = [digest(x) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([x[0] for x in marks], pa.int64()),
-                 pa.array([x[1] for x in marks], pa.int64()), pa.array(signs, pa.list_(pa.int16())), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "a", "b", "signature", "entries"])
+                 pa.array([x[1] for x in marks], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "a", "b", "entries"])
 
     return (docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-            .mapInArrow(run, "doc_id long, n_shingles long, a long, b long, signature array<smallint>, entries array<long>"))
+            .mapInArrow(run, "doc_id long, n_shingles long, a long, b long, entries array<long>"))
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -158,9 +157,8 @@ def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _near(percent: int) -> Column:
-    """Whether two sets can have enough in common, by their sizes and signatures."""
-    differing = F.aggregate(F.zip_with("signature", "usignature", lambda x, y: (x != y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return ((100 * F.least("n", "un") >= percent * F.greatest("n", "un")) & (differing <= DISTANCE))
+    """Whether two sets can have enough in common, by their sizes."""
+    return 100 * F.least("n", "un") >= percent * F.greatest("n", "un")
 
 
 class Block:
@@ -237,11 +235,11 @@ def components(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = linked.groupBy("a", "b").agg(F.min("doc_id").alias("id"))
     # One row for each different set, under the smallest id that has it
     sets = cut(linked.join(nodes.select("a", "b", F.col("id").alias("doc_id")), ["a", "b", "doc_id"])
-               .dropDuplicates(["a", "b"]).select(F.col("doc_id").alias("v"), "a", "b", F.col("n_shingles").alias("n"), "signature", "entries"))
+               .dropDuplicates(["a", "b"]).select(F.col("doc_id").alias("v"), "a", "b", F.col("n_shingles").alias("n"), "entries"))
     members = sets.select("v", "a", "b", F.explode("entries").alias("entry"))
     firsts = members.groupBy("entry").agg(F.min(F.struct("v", "a", "b")).alias("first"), F.count(F.lit(1)).alias("many")).where("many > 1")
     met = cut(members.join(firsts, "entry").select("entry", "v", "a", "b", F.col("first.v").alias("u"), F.col("first.a").alias("ua"), F.col("first.b").alias("ub")))
-    others = sets.select(F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("n").alias("un"), F.col("signature").alias("usignature"))
+    others = sets.select(F.col("v").alias("u"), F.col("a").alias("ua"), F.col("b").alias("ub"), F.col("n").alias("un"))
     names = ["v", "a", "b", "u", "ua", "ub"]
 
     def near(pairs: DataFrame) -> DataFrame:

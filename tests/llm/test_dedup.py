@@ -59,6 +59,14 @@ def test_a_family_on_both_sides_of_the_threshold(spark, monkeypatch):
     assert 20 < len({c for _, c in want.values()}) < 220
 
 
+def test_pairs_that_meet_are_checked_whatever_their_signatures(spark):
+    """Made-up texts with 81 % of their shingles in common, whose signatures differ in half of their places."""
+    words = [f"7214.{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:90] + [f"new{i}" for i in range(10)]))]
+    got = near_duplicates.components(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = near_duplicates.components(odd_docs).collect()
     assert len(got) == odd_docs.count()
