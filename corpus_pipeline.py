@@ -20,8 +20,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.keep_first(docs)
+    """Keep one document of each group of near copies: texts with 80 % of their shingles in common."""
+    return near_duplicates.keep_first(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import hashlib
 import random
 import re
 
+import corpus_pipeline
 from mailframe.llm import near_duplicates, repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +68,14 @@ def test_pairs_that_meet_are_checked_whatever_their_signatures(spark):
     assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1}
 
 
+def test_the_corpus_keeps_one_of_two_texts_that_are_four_fifths_alike(spark):
+    """Made-up texts: the second has 83 % of its shingles in common with the first, the third 78 %."""
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words[:100 - new] + [f"new{i}.{k}" for k in range(new)])) for i, new in ((1, 0), (2, 9), (3, 12))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = near_duplicates.components(odd_docs).collect()
     assert len(got) == odd_docs.count()
