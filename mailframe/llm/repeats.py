@@ -36,12 +36,12 @@ NAME_BYTES = 24
 MANY = 10_000  # differing segments of one name that are compared in one place; more are dealt out by window
 
 COVERED, SINGLE, REPETITIVE, COMPARE, SCATTER = range(5)
-SEGMENTS = "name long, body int, id long, mark int, at int, n int, kind int"
+SEGMENTS = "name long, body long, id long, mark long, at int, n int, kind int"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    return docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63))).alias("id"), F.hash(text).alias("mark"), text.alias("text"))
+    return docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
 
 
 def least_of_windows(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -90,7 +90,7 @@ def batch_of(columns: dict[str, np.ndarray], types: dict[str, pa.DataType]) -> p
     return pa.RecordBatch.from_arrays([pa.array(columns[k]).cast(t) for k, t in types.items()], list(types))
 
 
-SEGMENT_TYPES = {"name": pa.int64(), "body": pa.int32(), "id": pa.int64(), "mark": pa.int32(), "at": pa.int32(), "n": pa.int32(), "kind": pa.int32()}
+SEGMENT_TYPES = {"name": pa.int64(), "body": pa.int64(), "id": pa.int64(), "mark": pa.int64(), "at": pa.int32(), "n": pa.int32(), "kind": pa.int32()}
 
 
 def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +101,7 @@ def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not len(names):
             continue
         ids, marks = (batch.column(c).to_numpy()[text] for c in ("id", "mark"))
-        bodies = (bodies & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-        names = names.view(np.int64)
+        names, bodies = names.view(np.int64), bodies.view(np.int64)
         order = np.lexsort((at, marks, ids, n, bodies, names))
         rows = {"name": names, "body": bodies, "id": ids, "mark": marks, "at": at, "n": n, "kind": np.where(recurs, REPETITIVE, SINGLE)}
         rows = {k: v[order] for k, v in rows.items()}
@@ -195,7 +194,7 @@ def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found = [(int(name), at + j, data[at + j:at + j + WINDOW]) for j, name in enumerate(names)]
                 for key, place, part in found:
                     keys.append(key), ids.append(i), marks.append(mark), places.append(place), parts.append(part)
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(marks, pa.int32()),
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(marks, pa.int64()),
                                           pa.array(places, pa.int32()), pa.array(parts, pa.binary())], ["name", "id", "mark", "at", "part"])
 
 
@@ -271,12 +270,12 @@ def without_repeats(docs: DataFrame, keep: list[str], as_text: bool = False) ->
     asked = _by_text(met.where(F.col("kind") != COVERED), F.struct("name", "at", "n", "kind"), "asked")
     same = (F.col("id") == F.col("i")) & (F.col("mark") == F.col("m"))
     compared = texts.join(asked, same).select("id", "mark", "text", "asked")
-    parts = compared.mapInArrow(fetch, "name long, id long, mark int, at int, part binary")
+    parts = compared.mapInArrow(fetch, "name long, id long, mark long, at int, part binary")
     more = (parts.repartition("name").sortWithinPartitions("name", "id", "mark", "at")
-            .mapInArrow(compare_windows, "id long, mark int, at int, n int"))
+            .mapInArrow(compare_windows, "id long, mark long, at int, n int"))
     covered = _by_text(met.where(F.col("kind") == COVERED).select("id", "mark", "at", "n").unionByName(more), F.struct("at", "n"), "covered")
     rows = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63))).alias("id"),
-                       F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text")).withColumn("mark", F.hash("text"))
+                       F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
     kinds = ", ".join(f"`{c}`: {docs.schema[c].dataType.simpleString()}" for c in keep)
     return (rows.join(covered, same, "left").select("row", "text", "covered")
             .mapInArrow(lambda batches: drop(batches, as_text),

@@ -143,3 +143,19 @@ def test_repeats_in_odd_rows(odd_docs, no_docs):
         by_row.setdefault((r.row.doc_id, r.row.text), set()).add(hashlib.sha256(r.kept.encode()).hexdigest())
     assert all(len(x) == 1 for x in by_row.values())
     assert repeats.without_repeats(no_docs, ["doc_id"]).count() == 0
+
+
+def test_different_passages_around_one_phrase_stay(spark):
+    """Made-up texts around one phrase, whose hashes agree in their low 32 bits."""
+    rows = [(k, f"{k:038d}a shared phrase 00238083{k * 7919:038d}") for k in (18448, 119611, 55520, 262758)]
+    got = removed(repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), ["doc_id"]))
+    assert got == {i: (0, text.encode()) for i, text in rows}
+
+
+def test_texts_without_an_id_are_told_apart(spark):
+    """Made-up texts whose 32-bit hashes agree; only the first repeats itself."""
+    passage = " ".join(f"word{i}" for i in range(20))
+    texts = [f"{passage} {passage} 5234", " ".join(f"other{i}" for i in range(50)) + " 71056"]
+    frame = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    got = {r.row.text: bytes(r.kept) for r in repeats.without_repeats(frame, ["text"]).collect()}
+    assert got[texts[1]] == texts[1].encode() and len(got[texts[0]]) < len(texts[0])
