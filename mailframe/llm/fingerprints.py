@@ -1,6 +1,8 @@
 """Document fingerprints: Merkle trees over sentences, paragraphs and sections.
 
-Lines are paragraphs, cut into sentences.  A section ends after a paragraph whose
+Lines are paragraphs, cut into sentences.  Long sentences, and text without any,
+are cut further where the last few characters have a hash of a fixed kind, so
+that an edit changes only what is near it.  A section ends after a paragraph whose
 digest falls on a fixed value, so an edit moves no border but its own.  Each
 node's digest covers those below it; equal roots mean equal texts, and where
 roots differ, the branches that differ show which paragraphs were edited.
@@ -17,28 +19,56 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailframe.llm.hashing import mixed
 from mailframe.llm.shared import pieces_of
 
 SHORT = 8  # hex digits of a sentence
 SECTION = 4  # paragraphs in a section, on average
 DOCUMENTS_IN_PART = 5_000
+SHORTEST, LONGEST = 32, 128  # characters of a part of a long sentence
 
 _SENTENCE = re.compile(r"(?<=[.!?。]) ")
+_NO_BLANK = re.compile(r"(?<=。)(?=.)")
 
 
 def _digest(data: bytes) -> bytes:
     return blake2b(data, digest_size=16).digest()
 
 
+def _parts(sentence: str) -> list[str]:
+    """The sentence in parts of at most LONGEST characters, cut by what stands before each cut."""
+    if len(sentence) <= LONGEST:
+        return [sentence]
+    codes = np.frombuffer(sentence.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    last_three = (codes[:-2] << np.uint64(42)) | (codes[1:-1] << np.uint64(21)) | codes[2:]
+    cuts = [0]
+    for end in [*(np.flatnonzero(mixed(last_three) % np.uint64(32) == 0) + 3).tolist(), len(sentence)]:
+        while end - cuts[-1] > LONGEST:
+            cuts.append(cuts[-1] + LONGEST)
+        if end - cuts[-1] >= SHORTEST or end == len(sentence) > cuts[-1]:
+            cuts.append(end)
+    return [sentence[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _leaves(paragraph: str) -> list[str]:
+    """Sentences and their parts; a line break leads those that no blank parts from the one before."""
+    found = []
+    for sentence in _SENTENCE.split(paragraph):
+        first, *others = [part for x in _NO_BLANK.split(sentence) for part in _parts(x)]
+        found += [first, *("\n" + x for x in others)]
+    return found
+
+
 def fingerprint(text: str) -> str:
     """The text's Merkle tree, as a string."""
     root, section, shown = [], [], []
     for paragraph in text.split("\n") if text else []:
-        leaves = [_digest(x.encode()) for x in _SENTENCE.split(paragraph)]
+        leaves = [_digest(x.encode()) for x in _leaves(paragraph)]
         shown += [x.hex()[:SHORT] for x in leaves]
         shown.append(".")
         section.append(_digest(b"p" + b"".join(leaves)))

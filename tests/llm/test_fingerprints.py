@@ -29,6 +29,17 @@ def test_edits_are_found_in_their_paragraph():
     assert fingerprints.fingerprint("a\n") != fingerprints.fingerprint("a") != fingerprints.fingerprint("")
 
 
+def test_half_of_a_text_without_sentences_is_found_again():
+    """Made-up texts without a blank after any full stop, or without any stop."""
+    chinese = "".join(f"第{i}句話在這裡結束。" for i in range(40))
+    for text in (chinese, chinese.replace("。", ""), "x" * 300, " ".join(f"word{i}" for i in range(60))):
+        half = len(text) // 2
+        one, two = fingerprints.fingerprint(text), fingerprints.fingerprint(text[:half] + "q7" * half)
+        assert 0 < fingerprints.likeness(one, two) < 1
+        assert "".join(fingerprints._leaves(text)).replace("\n", "") == text
+    assert fingerprints.edited_paragraphs(fingerprints.fingerprint("一。二"), fingerprints.fingerprint("一。 二")) == [0]
+
+
 def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     assert fingerprints.compare(odd_docs).count() == odd_docs.count()
     assert fingerprints.compare(no_docs).count() == 0
