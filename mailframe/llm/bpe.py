@@ -20,20 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from mailframe.llm.shared import pieces_of
-from mailframe.llm.vocabulary import library_table
+from mailframe.llm.vocabulary import kept_table, library_table
 
 
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids): the token ids of every whole text."""
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    return rows.mapInArrow(lambda batches: encoded_batches(batches, tokenizer_json), "doc_id long, ids array<int>")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = library_table(tokenizer_json)
-        for batch in pieces_of(batches, "text"):
-            values, counts = table.look_up([x or "" for x in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_lists(values, counts)], ["doc_id", "ids"])
 
-    return rows.mapInArrow(run, "doc_id long, ids array<int>")
+def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    table = kept_table("ids", tokenizer_json, library_table)
+    for batch in pieces_of(batches, "text"):
+        values, counts = table.look_up([x or "" for x in batch.column("text").to_pylist()])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_lists(values, counts)], ["doc_id", "ids"])
 
 
 def id_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
@@ -65,18 +65,27 @@ def pieces(tokenizer_json: str) -> list[bytes]:
 
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """(doc_id, ids, text): ids joined with their pieces; broken UTF-8 gives U+FFFD, as do NULL lists no text."""
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: decoded_batches(batches, tokenizer_json), DECODED)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(pieces(tokenizer_json), pa.large_binary())
-        for batch in batches:
-            lists = batch.column("ids")
-            joined = table.take(lists.flatten())
-            offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
-            data = memoryview(joined.buffers()[2] or b"")
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
-            bounds = offsets[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)] if len(joined) else [0] * (len(sizes) + 1)
-            texts = [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """What ``decode`` gives for ``encode``, with both done by one Python worker for each task."""
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
+    return rows.mapInArrow(lambda batches: decoded_batches(encoded_batches(batches, tokenizer_json), tokenizer_json), DECODED)
+
+
+DECODED = "doc_id long, ids array<int>, text string"
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    table = pa.array(pieces(tokenizer_json), pa.large_binary())
+    for batch in batches:
+        lists = batch.column("ids")
+        joined = table.take(lists.flatten())
+        offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
+        data = memoryview(joined.buffers()[2] or b"")
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+        bounds = offsets[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)] if len(joined) else [0] * (len(sizes) + 1)
+        texts = [bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())],
+                                         ["doc_id", "ids", "text"])

@@ -41,7 +41,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = tokenizer_json("byte_bpe_50k.json", tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(documents(spark, tables_dir), tokenizer), tokenizer)
+    decoded = bpe.round_trip(documents(spark, tables_dir), tokenizer)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))

@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailframe.llm.bpe import id_lists
-from mailframe.llm.shared import pieces_of
+from mailframe.llm.shared import cut, pieces_of
 from mailframe.llm.vocabulary import kept_table, library_table
 
+MOST_PARTS_SENT = 1_000_000  # two numbers each
+
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
@@ -62,8 +64,10 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids): ``start`` counts the ids of all documents before."""
     rows = spark.read.schema("part int, doc_id long, place long, n_tokens long, ids array<int>").orc(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("held"))
-             .select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("base")))
+    parts = cut(rows.groupBy("part").agg(F.sum("n_tokens").alias("held"))
+                .select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("base")))
+    if parts.count() <= MOST_PARTS_SENT:  # else Spark sorts both sides by part
+        parts = F.broadcast(parts)
     return rows.join(parts, "part").select("doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 

@@ -4,18 +4,21 @@ A text is cut at blanks into chunks that a tokenizer treats alone, so what a
 tokenizer makes of a text is what it makes of its chunks, one after another.
 Each distinct chunk is worked out once and kept with its values; texts then
 take the values of their chunks by position.  A worker keeps its table from
-task to task and starts afresh when the table is full, so memory is bounded.
+task to task.  A full table gives up its rare chunks, so memory is bounded and
+the frequent words stay known.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Callable
 
 import numpy as np
 
-TABLE_LIMIT = 500_000  # chunks, about 200 bytes each
+TABLE_LIMIT = 200_000  # chunks, about 200 bytes each
+WORKED_AT_ONCE = 4_000  # what a tokenizer returns for a word is far larger than its ids
 
 # A blank with white space (or the end) on both sides is part of a longer run.
 _IN_RUN = re.compile(r"\s (?:\s|\Z)|\A ")
@@ -28,7 +31,8 @@ def chunks(text: str) -> list[str]:
 
 
 class _Slots(dict):
-    def __init__(self):
+    def __init__(self, known: list[str]):
+        super().__init__(zip(known, range(len(known))))
         self.fresh: list[str] = []
 
     def __missing__(self, chunk: str) -> int:
@@ -46,17 +50,29 @@ class ChunkTable:
 
     def __init__(self, work: Callable[[list[str]], list[list[int]]], lead: bool, limit: int = TABLE_LIMIT):
         self.work, self.lead, self.limit = work, lead, limit
-        self.clear()
-
-    def clear(self) -> None:
-        self.slots, self.size = _Slots(), 0
+        self.slots, self.size = _Slots([]), 0
         self.lengths = np.zeros(0, np.int64)
         self.values = np.zeros(0, np.int32)
+        self.uses = np.zeros(0, np.int64)
+
+    def _give_up_rare(self) -> None:
+        """Keep the most used chunks, half the limit and half the letters at most, and none that was used once."""
+        names = list(self.slots)
+        order = np.argsort(-self.uses, kind="stable")[:self.limit // 2]
+        order = order[self.uses[order] > 1]
+        sizes = np.cumsum([len(names[i]) for i in order])
+        keep = np.sort(order[sizes <= 16 * self.limit])
+        starts = np.cumsum(self.lengths) - self.lengths
+        lengths = self.lengths[keep]
+        moved = np.repeat(starts[keep] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+        self.values, self.lengths, self.uses = self.values[moved], lengths, self.uses[keep] // 2
+        kept = [names[i] for i in keep]
+        self.slots, self.size = _Slots(kept), sum(map(len, kept))
 
     def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The values of all texts in a row, and how many each text has."""
         if len(self.slots) > self.limit or self.size > 32 * self.limit:
-            self.clear()
+            self._give_up_rare()
         found, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             parts = chunks(text)
@@ -66,6 +82,7 @@ class ChunkTable:
             found.append(np.fromiter(map(self.slots.__getitem__, parts), np.int64, len(parts)))
         self._learn()
         slots = np.concatenate(found) if found else np.zeros(0, np.int64)
+        self.uses += np.bincount(slots, minlength=len(self.uses))
         lengths = self.lengths[slots]
         ends = np.cumsum(lengths)
         starts = (np.cumsum(self.lengths) - self.lengths)[slots]
@@ -78,9 +95,13 @@ class ChunkTable:
         if not fresh:
             return
         real = [x[1:] if x[:1] == " " else " " + x for x in fresh] if self.lead else fresh
-        made = self.work(real)
-        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, made), np.int64, len(made))])
-        self.values = np.concatenate([self.values, np.fromiter((v for x in made for v in x), np.int32)])
+        lengths, values = [self.lengths], [self.values]
+        for first in range(0, len(real), WORKED_AT_ONCE):
+            made = self.work(real[first:first + WORKED_AT_ONCE])
+            lengths.append(np.fromiter(map(len, made), np.int64, len(made)))
+            values.append(np.fromiter((v for x in made for v in x), np.int32))
+        self.lengths, self.values = np.concatenate(lengths), np.concatenate(values)
+        self.uses = np.concatenate([self.uses, np.zeros(len(fresh), np.int64)])
         self.size += sum(map(len, fresh))
         self.slots.fresh = []
 
@@ -99,6 +120,7 @@ def kept_table(kind: str, tokenizer_json: str, make: Callable[[str], ChunkTable]
 
 def library_table(tokenizer_json: str) -> ChunkTable:
     """Token ids of each distinct chunk as the tokenizers library gives them."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)

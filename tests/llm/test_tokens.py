@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mailframe.llm import bpe, token_counts, token_files
+from mailframe.llm.vocabulary import ChunkTable
 
 
 def tokenizer(name):
@@ -66,3 +67,13 @@ def test_tokens_of_odd_rows(spark, odd_docs, no_docs):
         assert token_counts.count_tokens(frame, spec).count() == n
         token_files.write(frame, f"{path}/{i}", spec, end_id=1)
         assert token_files.read(spark, f"{path}/{i}").count() == n
+
+
+def test_a_full_table_gives_up_rare_words_and_stays_right():
+    table = ChunkTable(lambda fresh: [[len(x), ord(x[-1])] for x in fresh], lead=False, limit=20)
+    for turn in range(12):
+        texts = [" ".join(f"w{k}" for k in (1, 2, 3, turn * 10 + i)) for i in range(10)]
+        values, counts = table.look_up(texts)
+        assert values.tolist() == [v for t in texts for x in t.split(" ") for v in (len(x), ord(x[-1]))]
+        assert counts.tolist() == [8] * 10
+        assert len(table.slots) <= 40 and "w1" in table.slots
