@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.llm import (bpe, fingerprints, mixing, near_duplicates, quality, repeats, sharding, token_counts,
-                           token_files, url_rules)
+from mailframe.llm import (bpe, fingerprints, mixing, near_duplicates, periods, quality, ranked_search, repeats,
+                           sharding, token_counts, token_files, toxicity, url_rules)
 from mailframe.session import work_dir
 from mailframe.sources.tables import table_path
 
@@ -101,3 +101,31 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into a mix with fixed weights of sources."""
     mixed = mixing.mix(documents(spark, tables_dir), SOURCE_WEIGHTS, MIX_SHARE)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words every document has, its longest one, and digests of all runs and of what is left."""
+    found = periods.collapse(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("l"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("l.before")).alias("start"), F.col("l.length").alias("length"), (-F.col("l.short")).alias("period"),
+        F.expr("(1000 * l.length) div (-l.short)").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic.  One in five is held out: its label is not learned from."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where("toxic is not null").where(~held_out).select("doc_id", "toxic")
+    share = toxicity.SAMPLE / max(labels.count(), 1)
+    some = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)) if share < 1 else labels
+    lexicon = toxicity.learn(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"))
+    return toxicity.score(docs, lexicon).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with every benchmark item."""
+    return ranked_search.rank(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")), k=10)
