@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-TABLE_LIMIT = 200_000  # chunks, about 200 bytes each
+TABLE_LIMIT = 400_000  # chunks, about 200 bytes each
 WORKED_AT_ONCE = 4_000  # what a tokenizer returns for a word is far larger than its ids
 
 # A blank with white space (or the end) on both sides is part of a longer run.
