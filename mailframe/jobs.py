@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.operators import classify, contacts, graph, intake, model, quality, reports, similarity, sketches
+from mailframe.operators import (classify, contacts, graph, intake, model, quality, reconcile, reports, search,
+                                 similarity, sketches)
 from mailframe.operators import messages as Mo
-from mailframe.session import ensure_checkpoint_dir
+from mailframe.plans import upkeep
+from mailframe.session import ensure_checkpoint_dir, work_dir
 from mailframe.sources.tables import read_table, spread, stored_warehouse
 
 
@@ -35,6 +37,10 @@ def message_bodies(spark, tables_dir):
     return Mo.message_bodies(_raw(spark, tables_dir))
 
 
+def attachment_inventory(spark, tables_dir):
+    return Mo.attachment_inventory(_raw(spark, tables_dir))
+
+
 def valid_messages(spark, tables_dir):
     return Mo.valid_message_records(_raw(spark, tables_dir))
 
@@ -390,8 +396,34 @@ def mail_batch_merge(spark, tables_dir):
     return outcome.counts
 
 
+def export_reconciliation(spark, tables_dir):
+    """What a later export and the stored warehouse hold of each message, and whether it is the same."""
+    return reconcile.reconcile(spread(read_table(spark, tables_dir, "mail_batch")), _stored(spark, tables_dir)["emails"])
+
+
+def warehouse_repair(spark, tables_dir):
+    """Write a repaired copy of the stored warehouse and count what was mended."""
+    return upkeep.repair(spark, _stored(spark, tables_dir), work_dir(spark, "warehouse_repair"))
+
+
+def person_erasure(spark, tables_dir, address: str | None = None):
+    """Write a copy of the stored warehouse without one person: that of ``address``, else of the lowest person id."""
+    w = _stored(spark, tables_dir)
+    if address is None:
+        first = w["persons"].orderBy("person_id").select("email").first()
+        address = first.email if first else ""
+    return upkeep.erase_person(spark, w, address, work_dir(spark, "person_erasure"))
+
+
 # ---------------------------------------------------------------- analyst entry points
 
+def message_search(spark, tables_dir, query: str = "contract", k: int = 50):
+    """Index all stored messages, then answer the query from the written index."""
+    path = work_dir(spark, "message_search")
+    search.write_index(_stored(spark, tables_dir)["emails"], path)
+    return search.search(spark, path, query, k)
+
+
 def warehouse_flat_view(spark, tables_dir):
     from mailframe.plans import analysis
     return analysis.register_warehouse(spark, _stored(spark, tables_dir))

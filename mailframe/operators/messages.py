@@ -10,10 +10,12 @@ Everything is a narrow (shuffle-free) projection except
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions import addresses as A
+from mailframe.functions import attachments
 from mailframe.functions import dates as D
 from mailframe.functions import headers as H
 from mailframe.functions import mime as M
@@ -112,6 +114,22 @@ def message_keys(raw: DataFrame) -> DataFrame:
     return df.select("src_seq", message_key_column().alias("message_key"))
 
 
+def attachment_inventory(raw: DataFrame) -> DataFrame:
+    """One row per file attached to a message; only multipart mail that names an attachment reaches Python."""
+    block = H.header_block(F.col("message"))
+    mixed = (valid_messages(raw).where(F.col("message").rlike(r"(?i)content-disposition:\s*attachment"))
+             .select("src_seq", H.header_value(block, "Content-Type").alias("kind"), H.raw_body(F.col("message"), block).alias("body"))
+             .where(F.lower("kind").contains("multipart/")))
+    inventory = attachments.inventory
+
+    def run(batches):
+        for rows in batches:
+            found = [(seq, *row) for seq, kind, body in rows.itertuples(index=False) for row in inventory(kind, body)]
+            yield pd.DataFrame(found, columns=["src_seq", "pos", "filename", "content_type", "bytes", "sha256"]).astype({"bytes": "Int64"})
+
+    return mixed.mapInPandas(run, "src_seq long, pos int, filename string, content_type string, bytes long, sha256 string")
+
+
 def valid_message_records(raw: DataFrame) -> DataFrame:
     return valid_messages(raw).select("src_seq", "file")
 
