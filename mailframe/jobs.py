@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.operators import (classify, contacts, graph, intake, model, quality, reconcile, reports, search,
-                                 similarity, sketches)
+from mailframe.operators import (classify, communities, contacts, graph, identities, intake, model, quality, reconcile,
+                                 reports, search, similarity, sketches)
 from mailframe.operators import messages as Mo
 from mailframe.plans import upkeep
 from mailframe.session import ensure_checkpoint_dir, work_dir
@@ -383,6 +383,16 @@ def person_pagerank(spark, tables_dir):
     return graph.pagerank(edges)
 
 
+def person_communities(spark, tables_dir):
+    return communities.communities(correspondence_edges(spark, tables_dir))
+
+
+def person_identities(spark, tables_dir):
+    """Which stored persons are one human with several addresses."""
+    w = _stored(spark, tables_dir)
+    return identities.identities(w["persons"], w["emails"], w["email_recipients"])
+
+
 
 # ---------------------------------------------------------------- loading
 
