@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_NAME = r"(?i:mon(?:day)?|tue(?:sday)?|wed(?:nesday)?|thu(?:rsday)?|fri(?:day)?|sat(?:urday)?|sun(?:day)?)"
+# Comments may hold comments, three deep
+COMMENT = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
+
 # [day name,] day month year hh:mm[:ss] [zone] [(comment)]
 DATE_PATTERN = (
-    r"^[ \t\r\n]*(?:[A-Za-z]+[ \t]*,?[ \t\r\n]*)?"
+    r"^[ \t\r\n]*(?:" + DAY_NAME + r"[ \t]*,?[ \t\r\n]*)?"
     r"([0-9]{1,2})[ \t\r\n]+([A-Za-z]{3})\.?[ \t\r\n]+([0-9]{1,4})[ \t\r\n]+"
     r"([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?"
     r"(?:[ \t\r\n]*([A-Za-z+-][^ \t\r\n()]*))?"
-    r"[ \t\r\n]*(?:\([^)]*\)[ \t\r\n]*)?$"
+    r"[ \t\r\n]*(?:" + COMMENT + r"[ \t\r\n]*)?$"
 )
 
 # English month abbreviations, January first.

@@ -30,6 +30,10 @@ import sys
 ENCODED = ("base64", "quoted-printable")
 
 
+def _unescaped(text: str) -> bytes:
+    return re.sub(rb"=([0-9A-Fa-f]{2})", lambda m: bytes.fromhex(m[1].decode()), text.encode("ascii"))
+
+
 def _part_text(part) -> str:
     try:
         cte = (part.get("Content-Transfer-Encoding", "") or "").strip().lower()
@@ -46,8 +50,8 @@ def _part_text(part) -> str:
             return data.decode(charset, errors="replace")
         if cte == "quoted-printable":
             joined = re.sub(r"=[ \t]*\r?(?:\n|\Z)", "", payload)
-            return re.sub(r"(?:=[0-9A-Fa-f]{2})+",
-                          lambda m: bytes.fromhex(m[0].replace("=", "")).decode(charset, errors="replace"), joined)
+            # Escaped and plain bytes can make up one character together
+            return re.sub(r"[\x00-\x7f]*=[0-9A-Fa-f]{2}[\x00-\x7f]*", lambda m: _unescaped(m[0]).decode(charset, errors="replace"), joined)
         return payload
     except Exception:
         return ""

@@ -12,6 +12,7 @@ that contain ``=?`` or ``&`` (see :func:`with_decoded_name`).
 from __future__ import annotations
 
 import html
+import re
 from email.header import decode_header
 
 import pandas as pd
@@ -48,12 +49,17 @@ def letter_count(c: Column) -> Column:
 
 # ---------------------------------------------------------------- decoding
 
+_ENCODED_WORD = re.compile(r"(=\?[^?]*\?[qQbB]\?.*?\?=)")
+_BACKSLASH = "\ue000"  # stands for one outside encoded words, where the library reads escapes
+
+
 def _decode_one(value):
     if value is None or value == "":
         return None
     try:
+        kept = "".join(x if i % 2 else x.replace("\\", _BACKSLASH) for i, x in enumerate(_ENCODED_WORD.split(value)))
         text = "".join(part if isinstance(part, str) else part.decode(charset or "raw-unicode-escape")
-                       for part, charset in decode_header(value))
+                       for part, charset in decode_header(kept)).replace(_BACKSLASH, "\\")
     except Exception:
         text = value
     text = html.unescape(text.strip())

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from mailframe.functions import addresses, dates, headers, mime
+from mailframe.functions import addresses, dates, headers, mime, names
 from mailframe.operators import reports
 
 
@@ -48,3 +48,23 @@ def test_transfer_encodings(encoding, body, want):
 def test_terms_are_found_where_they_stand(spark):
     assert one(spark, "İİİ Contract", lambda t: reports.term_position(t, "contract")) == 5
     assert one(spark, "none", lambda t: reports.term_position(t, "contract")) == 0
+
+
+@pytest.mark.parametrize("text, day", [
+    ("Mon, 14 May 2001 10:00:00 +0000 (a (b (c)))", 14), ("monday 14 May 2001 10:00 GMT", 14), ("Foo, 14 May 2001 10:00:00 +0000", None),
+    ("Junk 14 May 2001 10:00:00 +0000", None), ("14 May 2001 10:00:00 +0000 (open", None), ("SUN,14 May 2001 10:00:00", 14)])
+def test_dates_take_only_day_names_and_whole_comments(spark, text, day):
+    sent = spark.createDataFrame([(text,)], "d string").select(dates.parse_rfc2822_utc(F.col("d")).alias("t")).first().t
+    assert (sent and sent.day) == day
+
+
+def test_escaped_bytes_are_read_with_the_text_around_them():
+    """Made-up bodies in Japanese charsets, whose characters may hold plain ASCII bytes."""
+    assert mime.extract_body("text/plain; charset=shift_jis", "quoted-printable", "x =83A y") == "x ア y"
+    assert mime.extract_body("text/plain; charset=iso-2022-jp", "quoted-printable", "=1B$B%\"=1B(B end") == "ア end"
+    assert mime.extract_body("text/plain; charset=utf-8", "quoted-printable", "caf=C3=A9 ü=3D") == "café ü="
+
+
+def test_text_between_encoded_words_stays_as_it_is():
+    assert names._decode_one(r"A =?utf-8?q?B=C3=A9?=") == r"A Bé"
+    assert names._decode_one(r"=?utf-8?q?a\b?= Ж\x") == r"a\b Ж\x"
