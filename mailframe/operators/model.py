@@ -13,8 +13,8 @@ Plan shape at scale:
   associatively;
 * dense ids come from :func:`mailframe.operators.ids.dense_ids` (bucketed, never a
   single-partition sort);
-* the surviving record of each message key is a ``min_by`` aggregate, so
-  only one row per key and mapper crosses the shuffle;
+* the surviving record of each message key and all its ids are found on
+  narrow columns; the text joins them once, by record number;
 * key lookups are equi-joins that adaptive execution turns into broadcast
   joins when the dimension is measured small, and splits when a hot key
   skews them.
@@ -29,6 +29,7 @@ from mailframe.functions import addresses as A
 from mailframe.functions import names as N
 from mailframe.operators import messages as Mo
 from mailframe.operators.ids import DEFAULT_BUCKET_WIDTH, dense_ids
+from mailframe.session import written
 
 EMAIL_COLUMNS = ["email_id", "message_id", "from_person_id", "from_domain_id", "sent_utc",
                  "year", "month", "day", "hour", "subject", "body", "body_sha256",
@@ -92,17 +93,18 @@ def domains(mentions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Da
     return ided.select("domain_id", "domain")
 
 
+def numbered(parsed: DataFrame) -> DataFrame:
+    """Add ``record``, a number of its own for every row, repeated rows included."""
+    return parsed.withColumn("record", F.monotonically_increasing_id())
+
+
 def survivors(parsed: DataFrame) -> DataFrame:
-    """The first record (smallest src_seq) of each message key, as one aggregate.
+    """(message_key, record, from_email) of the first record (smallest src_seq) of each message key.
 
-    ``min_by`` keeps one candidate row per key on each mapper, so repeated
-    messages are combined before the shuffle.
+    No text takes part, and repeated messages are combined before the shuffle.
     """
-    payload = ["src_seq", "file", "from_email", "sent_utc", "year", "month", "day", "hour",
-               "subject", "body", "body_sha256", "in_reply_to", "msg_references"]
-    agg = parsed.groupBy("message_key").agg(
-        F.min_by(F.struct(*payload), F.col("src_seq")).alias("s"))
-    return agg.select("message_key", *[F.col("s." + c).alias(c) for c in payload])
+    firsts = parsed.groupBy("message_key").agg(F.min(F.struct("src_seq", "record", "from_email")).alias("s"))
+    return firsts.select("message_key", "s.record", "s.from_email")
 
 
 def email_keys(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -117,10 +119,12 @@ def person_keys(persons_df: DataFrame, domains_df: DataFrame) -> DataFrame:
     return p.join(domains_df, "domain", "left").select("email", "person_id", "domain_id")
 
 
-def emails(parsed_with_senders: DataFrame, keys: DataFrame, pkeys: DataFrame) -> DataFrame:
-    s = survivors(parsed_with_senders)
-    out = (s.join(keys, "message_key")
-            .join(pkeys.withColumnRenamed("email", "from_email"), "from_email", "left"))
+def emails(parsed: DataFrame, keys: DataFrame, pkeys: DataFrame) -> DataFrame:
+    """One row for each message key in ``keys``.  ``parsed`` is a stored table of numbered records with senders."""
+    ids = (survivors(parsed).join(keys, "message_key")
+           .join(pkeys.withColumnRenamed("email", "from_email"), "from_email", "left")
+           .select("record", "email_id", "person_id", "domain_id"))
+    out = parsed.join(ids, "record")
     return out.select(
         "email_id",
         F.col("message_key").alias("message_id"),
@@ -162,19 +166,15 @@ class Warehouse:
                 "email_recipients": self.email_recipients}
 
 
-def no_stage(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
 def build_warehouse(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                    stage=no_stage) -> Warehouse:
+                    stage=written) -> Warehouse:
     """All four tables from the parsed staging table.
 
     ``stage(df, name)`` materialises the intermediate results that several
     outputs share (parsed rows with senders, dimension mentions), e.g. as a
     checkpoint or a written table, so they are computed once.
     """
-    with_sender = stage(Mo.with_senders(parsed), "parsed")
+    with_sender = stage(numbered(Mo.with_senders(parsed)), "parsed")
     mentions = stage(dimension_mentions(with_sender), "mentions")
     parsed = with_sender
     persons_df = persons(mentions, bucket_width)
@@ -186,7 +186,7 @@ def build_warehouse(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
     return Warehouse(emails_df, persons_df, domains_df, recipients_df, keys)
 
 
-def build_links(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, stage=no_stage) -> Warehouse:
+def build_links(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, stage=written) -> Warehouse:
     """The warehouse without ``emails``: no subject or body is staged for it."""
     slim = stage(Mo.with_senders(parsed).drop("subject", "body", "in_reply_to", "msg_references"), "parsed")
     mentions = stage(dimension_mentions(slim), "mentions")

@@ -7,12 +7,12 @@ micro-batch goes into a folder of its own and is then committed in a small
 log, and a replayed batch that is already committed is skipped, so a stop
 and restart never duplicates or loses output.
 
-* :func:`start_first_arrivals` keeps, per message key, the first arrival
-  ``(loaded_at, src_seq)`` and the number of copies in Spark's checkpointed
-  state store (a streaming aggregation in update mode) and logs each
-  update; :func:`first_arrivals` compacts the log to the current state, from
-  which the dedup, per-day and per-sender views are plain aggregates, so
-  late days stay updatable.
+* :func:`start_first_arrivals` keeps, per message key, when it came first
+  and how often in Spark's checkpointed state store (a streaming
+  aggregation in update mode).  A message is written once, with the
+  micro-batch that brings it; copies that come later only add a row of
+  key and count to a log beside it.  The per-day and per-sender views are
+  plain aggregates of the messages, so late days stay updatable.
 * :func:`start_late_alerts` is stateless: records far behind their send
   time are appended once.
 * :func:`start_ingest` merges each micro-batch into the warehouse snapshots
@@ -49,7 +49,7 @@ def _committed(spark: SparkSession, out: str) -> DataFrame | None:
         return None
 
 
-def _batch_writer(out: str):
+def _batch_writer(out: str, parts: tuple[str, ...] = ()):
     """Write each micro-batch once: data into a folder of its own, then a commit row.
 
     A replayed batch that is already committed is skipped; a batch whose
@@ -61,15 +61,16 @@ def _batch_writer(out: str):
         if done is not None and done.filter(F.col("batch") == batch_id).limit(1).count() > 0:
             return
         run = uuid.uuid4().hex
-        batch.write.parquet(f"{out}/data/batch={batch_id}/run={run}")
+        batch.write.partitionBy(*parts).parquet(f"{out}/data/batch={batch_id}/run={run}")
         spark.createDataFrame([(batch_id, run)], "batch long, run string").coalesce(1) \
             .write.mode("append").parquet(f"{out}/_commits")
     return write
 
 
-def read_committed(spark: SparkSession, out: str) -> DataFrame:
+def read_committed(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
     """The rows of committed micro-batches, with their ``batch`` number."""
-    data = spark.read.parquet(f"{out}/data")
+    reader = spark.read.schema(f"{schema}, batch long, run string") if schema else spark.read
+    data = reader.parquet(f"{out}/data")
     commits = spark.read.parquet(f"{out}/_commits")
     return data.join(commits, ["batch", "run"], "left_semi").drop("run")
 
@@ -89,23 +90,41 @@ def keyed_arrivals(stream: DataFrame) -> DataFrame:
                          "sent_utc", "from_email")
 
 
+ARRIVALS = ("message_key string, src_seq long, loaded_at timestamp, sent_utc timestamp, from_email string, "
+            "copies long, log string")
+
+
 def start_first_arrivals(stream: DataFrame, out: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    state = keyed_arrivals(stream).groupBy("message_key").agg(
+    """Write each message once, when its key first comes, and the number of copies whenever that grows.
+
+    All rows of a micro-batch see the same current time, also when it is replayed, so a key is
+    new in a batch if the first and the last such time in its state are the same.
+    """
+    arrivals = keyed_arrivals(stream).withColumn("batch_time", F.current_timestamp())
+    state = arrivals.groupBy("message_key").agg(
         F.min(F.struct("loaded_at", "src_seq", "sent_utc", "from_email")).alias("first"),
-        F.count(F.lit(1)).alias("copies"))
-    return _start(state, _batch_writer(out), checkpoint, available_now, mode="update")
+        F.count(F.lit(1)).alias("copies"),
+        F.min("batch_time").alias("came"), F.max("batch_time").alias("seen"))
+    new = F.col("came") == F.col("seen")
+    rows = state.select(
+        "message_key", *[F.when(new, F.col(f"first.{c}")).alias(c)
+                         for c in ("src_seq", "loaded_at", "sent_utc", "from_email")],
+        "copies", F.when(new, "messages").otherwise("copies").alias("log"))
+    return _start(rows, _batch_writer(out, ("log",)), checkpoint, available_now, mode="update")
+
+
+def new_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The sink of messages: one row for each message key, from its first arrival."""
+    return read_committed(spark, out, ARRIVALS).filter(F.col("log") == "messages").drop("log", "batch")
 
 
 def first_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    """Current state per key: the latest logged update of each message key."""
-    log = read_committed(spark, out)
-    latest = log.groupBy("message_key").agg(F.max_by(F.struct("first", "copies"), F.col("batch")).alias("s"))
-    return latest.select("message_key", F.col("s.first.src_seq").alias("src_seq"),
-                         F.col("s.first.loaded_at").alias("loaded_at"),
-                         F.col("s.first.sent_utc").alias("sent_utc"),
-                         F.col("s.first.from_email").alias("from_email"),
-                         F.col("s.copies").alias("copies"))
+    """The messages, each with the number of its copies up to now."""
+    later = (read_committed(spark, out, ARRIVALS).filter(F.col("log") == "copies")
+             .groupBy("message_key").agg(F.max("copies").alias("later")))
+    return (new_messages(spark, out).join(later, "message_key", "left")
+            .withColumn("copies", F.coalesce("later", "copies")).drop("later"))
 
 
 def dedup_view(first: DataFrame) -> DataFrame:
@@ -140,10 +159,17 @@ def late_alerts(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse ingest
 
 def in_arrival_order(batch: DataFrame) -> DataFrame:
-    """Renumber ``src_seq`` by arrival (loaded_at, then src_seq) within a micro-batch."""
-    keyed = batch.withColumn("_arrival", F.unix_micros("loaded_at"))
-    ordered = dense_ids(keyed, ["_arrival", "src_seq"], "_order", bucket_width=3_600_000_000)  # an hour
-    return ordered.drop("src_seq", "_arrival").withColumnRenamed("_order", "src_seq")
+    """Renumber ``src_seq`` by arrival (loaded_at, then src_seq) within a micro-batch.
+
+    Only these two columns are sorted; the messages join their numbers.  Records that agree in both
+    get the same number, and a missing value comes first.
+    """
+    keyed = batch.withColumns({"_arrival": F.coalesce(F.unix_micros("loaded_at"), F.lit(-1)),
+                               "_seq": F.coalesce("src_seq", F.lit(-1))})
+    places = dense_ids(keyed.select("_arrival", "_seq").distinct(), ["_arrival", "_seq"], "_order",
+                       bucket_width=3_600_000_000)  # an hour
+    return (keyed.join(places, ["_arrival", "_seq"]).drop("src_seq", "_arrival", "_seq")
+            .withColumnRenamed("_order", "src_seq"))
 
 
 def start_ingest(stream: DataFrame, root: str, checkpoint: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mailframe.operators import messages as Mo
 from mailframe.operators import model as Md
 from mailframe.operators import quality, reports
-from mailframe.plans import load
+from mailframe.plans import analysis, load
 
 UTC = datetime.timezone.utc
 
@@ -125,3 +125,40 @@ def test_merge_in_halves_equals_one_merge_and_replay_adds_nothing(spark, tmp_pat
     assert _tables(W.open_snapshot(spark, halves)) == _tables(two.tables)
     full = Md.build_warehouse(Mo.parsed_messages(archive_df(spark)))
     assert _tables(one.tables) == _tables(full.tables())
+
+
+def test_surrogate_keys_follow_first_sight(spark):
+    got = Md.surrogate_keys(Md.build_links(Mo.parsed_messages(archive_df(spark)))).collect()
+    assert {tuple(r) for r in got} == {
+        ("email", "<1@a.test>", 1), ("email", "<2@a.test>", 2), ("email", hashlib.sha256(b"hello").hexdigest(), 3),
+        ("person", "jd@a.test", 1), ("person", "bo.li@b.test", 2), ("person", "zed@c.test", 3), ("person", "amy@a.test", 4),
+        ("domain", "a.test", 1), ("domain", "b.test", 2), ("domain", "c.test", 3)}
+    assert len(got) == 10
+
+
+def test_repeated_records_give_one_message(spark):
+    twice = archive_df(spark, [ARCHIVE[0], ARCHIVE[0], ARCHIVE[2]])
+    got = Md.build_warehouse(Mo.parsed_messages(twice)).emails.collect()
+    assert sorted((r.email_id, r.message_id, r.body) for r in got) \
+        == [(1, "<1@a.test>", "the contract"), (2, "<2@a.test>", "the contract")]
+
+
+def test_name_candidates(spark):
+    records = [(1, "From: \"Doe, Jane\" <jd@a.test>, bo.li@b.test\nTo: \"a > b\" <q@c.test>\n"
+                   "Cc: amy@a.test\n\nhello"),
+               (2, "From: 9@c.test\nX-From: Zed Quill\n\nhello"), (3, None)]
+    got = Mo.name_candidates(archive_df(spark, records)).collect()
+    assert sorted(map(tuple, got)) == [
+        (1, "cc", 0, "amy@a.test", "Amy"), (1, "from", 0, "jd@a.test", "Jane Doe"),
+        (1, "from", 1, "bo.li@b.test", "Bo Li"), (1, "to", 0, "q@c.test", None),
+        (2, "from", 0, "9@c.test", "Zed Quill")]
+
+
+def test_sql_with_parameters_over_tables_and_flat_view(spark, warehouse):
+    found = analysis.warehouse_sql(spark, warehouse, analysis.EXAMPLE_SQL,
+                                   {"start": datetime.datetime(2001, 5, 1, tzinfo=UTC),
+                                    "end": datetime.datetime(2001, 6, 1, tzinfo=UTC)})
+    assert {(r.email_id, r.from_email) for r in found.collect()} == {(1, "jd@a.test")}
+    named = analysis.warehouse_sql(spark, warehouse, "SELECT person_id FROM persons WHERE email = :who",
+                                   {"who": "x' OR 'a' = 'a"})
+    assert named.count() == 0
