@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.operators import (classify, communities, contacts, graph, identities, intake, model, quality, reconcile,
-                                 reports, search, similarity, sketches)
+from mailframe.operators import (classify, communities, contacts, conversations, graph, identities, intake, model, quality,
+                                 reconcile, reports, search, similarity, sketches, trends)
 from mailframe.operators import messages as Mo
-from mailframe.plans import upkeep
+from mailframe.plans import pseudonyms, upkeep
 from mailframe.session import ensure_checkpoint_dir, work_dir
 from mailframe.sources.tables import read_table, spread, stored_warehouse
 
@@ -41,6 +41,10 @@ def attachment_inventory(spark, tables_dir):
     return Mo.attachment_inventory(_raw(spark, tables_dir))
 
 
+def authored_text(spark, tables_dir):
+    return Mo.authored_text(_raw(spark, tables_dir))
+
+
 def valid_messages(spark, tables_dir):
     return Mo.valid_message_records(_raw(spark, tables_dir))
 
@@ -127,6 +131,11 @@ def mailbox_folder_volume(spark, tables_dir):
     return intake.mailbox_folder_volume(_raw(spark, tables_dir))
 
 
+def mailbox_completeness(spark, tables_dir):
+    """Mailboxes with the number of messages they lack; a list of those is written beside."""
+    return intake.mailbox_completeness(_raw(spark, tables_dir), work_dir(spark, "mailbox_completeness"))
+
+
 def _quarantine(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
     """Write rejected records, and how many there are for each reason; both as stored."""
     from mailframe.session import work_dir
@@ -393,6 +402,39 @@ def person_identities(spark, tables_dir):
     return identities.identities(w["persons"], w["emails"], w["email_recipients"])
 
 
+def thread_summary(spark, tables_dir):
+    w = _stored(spark, tables_dir)
+    return conversations.thread_summary(w["emails"], w["email_recipients"])
+
+
+def inferred_replies(spark, tables_dir):
+    w = _stored(spark, tables_dir)
+    return conversations.inferred_replies(w["emails"], w["email_recipients"])
+
+
+def domain_internal_share(spark, tables_dir):
+    w = _stored(spark, tables_dir)
+    return reports.domain_internal_share(w["emails"], w["email_recipients"], w["domains"])
+
+
+def monthly_rising_terms(spark, tables_dir):
+    return trends.monthly_rising_terms(_stored(spark, tables_dir)["emails"])
+
+
+def message_topics(spark, tables_dir):
+    """The main topic of each stored message; the model and the topics' words are saved beside."""
+    found = trends.message_topics(_stored(spark, tables_dir)["emails"])
+    out = work_dir(spark, "message_topics")
+    if found.model:
+        found.model.write().save(f"{out}/model")
+    found.words.write.parquet(f"{out}/words")
+    return found.messages
+
+
+def evidence_export(spark, tables_dir, terms: tuple[str, ...] = ("contract",)):
+    """Write whole conversations that mention any of the terms, in reading order."""
+    return conversations.export_conversations(spark, _stored(spark, tables_dir), list(terms), work_dir(spark, "evidence_export"))
+
 
 # ---------------------------------------------------------------- loading
 
@@ -425,6 +467,15 @@ def person_erasure(spark, tables_dir, address: str | None = None):
     return upkeep.erase_person(spark, w, address, work_dir(spark, "person_erasure"))
 
 
+def archive_pseudonymisation(spark, tables_dir):
+    """Load the raw mail, then write a copy of the loaded tables in which pseudonyms replace all addresses."""
+    from mailframe.plans import load
+    from mailframe.sources import warehouse
+    root = work_dir(spark, "archive_pseudonymisation")
+    load.load_records(spark, _raw(spark, tables_dir), f"{root}/loaded")
+    return pseudonyms.write_pseudonymised(spark, warehouse.open_snapshot(spark, f"{root}/loaded"), f"{root}/shared")
+
+
 # ---------------------------------------------------------------- analyst entry points
 
 def message_search(spark, tables_dir, query: str = "contract", k: int = 50):

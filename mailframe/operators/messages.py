@@ -20,6 +20,7 @@ from mailframe.functions import dates as D
 from mailframe.functions import headers as H
 from mailframe.functions import mime as M
 from mailframe.functions import names as N
+from mailframe.functions import quoting
 
 ROLES = ["from", "to", "cc", "bcc"]
 ROLE_HEADERS = {"from": "from_hdr", "to": "to_hdr", "cc": "cc_hdr", "bcc": "bcc_hdr"}
@@ -97,6 +98,12 @@ def message_bodies(raw: DataFrame) -> DataFrame:
     return with_body(valid_messages(raw)).select("src_seq", "body")
 
 
+def authored_text(raw: DataFrame) -> DataFrame:
+    """What the author of each record wrote, without quoted or forwarded mail."""
+    found = message_bodies(raw).select("src_seq", quoting.authored_text(F.col("body")).alias("a"))
+    return found.select("src_seq", "a.authored", "a.has_quoted")
+
+
 def body_fingerprint(raw: DataFrame) -> DataFrame:
     return with_body(valid_messages(raw)).select("src_seq", "body_sha256")
 

@@ -348,3 +348,15 @@ def reply_latency(emails: DataFrame) -> DataFrame:
     return joined.select(
         "email_id", F.col("p.email_id").alias("parent_email_id"),
         (F.unix_seconds("sent_utc") - F.unix_seconds(F.col("p.sent_utc"))).alias("latency_seconds"))
+
+
+def domain_internal_share(emails: DataFrame, recipients: DataFrame, domains: DataFrame) -> DataFrame:
+    """Per sender domain, the share of its messages' recipients who belong to the same domain."""
+    sent = emails.where("from_domain_id is not null").select("email_id", "from_domain_id").distinct()
+    same = F.coalesce(F.col("domain_id") == F.col("from_domain_id"), F.lit(False))
+    pairs = (recipients.join(sent, "email_id").groupBy("from_domain_id", "email_id", "person_id").agg(F.max(same).alias("internal"))
+             .groupBy("from_domain_id").agg(F.count(F.lit(1)).alias("recipients"), F.count_if("internal").alias("internal_recipients")))
+    names = domains.groupBy(F.col("domain_id").alias("from_domain_id")).agg(F.min("domain").alias("domain"))
+    counted = [F.coalesce(c, F.lit(0)).alias(c) for c in ("recipients", "internal_recipients")]
+    return (sent.select("from_domain_id").distinct().join(names, "from_domain_id", "left").join(pairs, "from_domain_id", "left")
+            .select("from_domain_id", "domain", *counted, (F.col("internal_recipients") / F.col("recipients")).alias("internal_share")))
