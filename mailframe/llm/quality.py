@@ -9,8 +9,8 @@ one, until no determinant falls any more.  Documents far from the centre, by
 the Mahalanobis distance, are rejected.
 
 Texts that are NULL or have no words have zero in every count and fail.  NULL
-languages and sources are groups of their own; groups too small for an estimate are judged
-together.  Vectors are whole numbers, and their sums exact, so that reruns
+languages and sources are groups of their own.  Each group's estimate is drawn towards that of
+all documents, the less the larger the group is.  Vectors are whole numbers, and their sums exact, so that reruns
 agree whatever the order of rows.
 """
 
@@ -33,7 +33,7 @@ FIGURES = len(LEAST_SPREAD)
 CORE_SHARE = 0.75
 MEDIAN_CHI2 = 3.357  # of a chi-squared variable with four degrees of freedom
 MAX_DISTANCE2 = 80.0
-MIN_GROUP = 50
+PRIOR = 50  # all documents count as so many members of each group
 FEW_GROUPS = 20_000  # rows of about 250 bytes
 
 
@@ -108,16 +108,21 @@ def _estimate(core: DataFrame) -> DataFrame:
     sums = core.groupBy("g").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.col(f"x{i}").cast(exact)).cast("double").alias(f"s{i}") for i in range(FIGURES)],
         *[F.sum((F.col(f"x{i}") * F.col(f"x{j}")).cast(exact)).cast("double").alias(f"p{i}{j}") for i, j in pairs])
-    out = sums.select("g", *[(F.col(f"s{i}") / F.col("n")).alias(f"m{i}") for i in range(FIGURES)], *[
+    return _with_root(sums.select("g", *[(F.col(f"s{i}") / F.col("n")).alias(f"m{i}") for i in range(FIGURES)], *[
         (F.col(f"p{i}{j}") / F.col("n") - F.col(f"s{i}") / F.col("n") * F.col(f"s{j}") / F.col("n")
-         + (F.lit((LEAST_SPREAD[i] * UNIT) ** 2) if i == j else F.lit(0.0))).alias(f"c{i}{j}") for i, j in pairs])
+         + (F.lit((LEAST_SPREAD[i] * UNIT) ** 2) if i == j else F.lit(0.0))).alias(f"c{i}{j}") for i, j in pairs]))
+
+
+def _with_root(out: DataFrame, *more: str) -> DataFrame:
+    """Replace covariances c00..c33 by their Cholesky root and its log determinant; ``more`` columns stay."""
+    pairs = [(i, j) for i in range(FIGURES) for j in range(i + 1)]
     for i, j in pairs:
         rest = F.col(f"c{i}{j}")
         for k in range(j):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         out = out.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
     spread = sum((F.log(f"l{i}{i}") for i in range(1, FIGURES)), F.log("l00"))
-    return out.select("g", *[f"m{i}" for i in range(FIGURES)], *[f"l{i}{j}" for i, j in pairs], spread.alias("spread"))
+    return out.select("g", *[f"m{i}" for i in range(FIGURES)], *[f"l{i}{j}" for i, j in pairs], spread.alias("spread"), *more)
 
 
 def _distance(x: list[Column] | None = None) -> Column:
@@ -125,7 +130,12 @@ def _distance(x: list[Column] | None = None) -> Column:
     return distance2(x or [F.col(f"x{i}") for i in range(FIGURES)], [F.col(f"m{i}") for i in range(FIGURES)], root)
 
 
-def _nearest(vectors: DataFrame, distance: Column, share: float) -> DataFrame:
+def _joined(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
+    """Rows beside what is known of their group; sent to all tasks if groups are few, so that no group is one task's work."""
+    return rows.join(F.broadcast(groups) if few else groups, "g")
+
+
+def _nearest(vectors: DataFrame, distance: Column, share: float, few: bool) -> DataFrame:
     """The vectors of each group up to the given share of them, nearest first; ties all count.
 
     Distances are ranked in steps of a thousandth of their logarithm, so a
@@ -133,19 +143,19 @@ def _nearest(vectors: DataFrame, distance: Column, share: float) -> DataFrame:
     """
     ranked = vectors.withColumn("step", F.floor(F.log1p(distance) * 1000))
     limits = ranked.groupBy("g").agg(F.ceil(F.percentile("step", F.lit(share))).alias("limit"))
-    return ranked.join(limits, "g").where(F.col("step") <= F.col("limit"))
+    return _joined(ranked, limits, few).where(F.col("step") <= F.col("limit"))
 
 
-def fit(vectors: DataFrame) -> DataFrame:
-    """Robust centre and spread of each group ``g`` of ``vectors`` (g, x0..x3)."""
+def fit(vectors: DataFrame, few: bool) -> DataFrame:
+    """Robust centre and spread of each group ``g`` of ``vectors`` (g, x0..x3); ``few`` says that groups may be broadcast."""
     names = [f"x{i}" for i in range(FIGURES)]
     medians = vectors.groupBy("g").agg(*[F.percentile(x, F.lit(0.5)).alias(f"m{i}") for i, x in enumerate(names)])
     first = sum((((F.col(f"x{i}") - F.col(f"m{i}")) / (LEAST_SPREAD[i] * UNIT)) ** 2 for i in range(1, FIGURES)),
                 ((F.col("x0") - F.col("m0")) / (LEAST_SPREAD[0] * UNIT)) ** 2)
-    now = cut(_estimate(_nearest(vectors.join(medians, "g"), first, CORE_SHARE)))
+    now = cut(_estimate(_nearest(_joined(vectors, medians, few), first, CORE_SHARE, few)))
     while True:
         # A step is kept where the determinant falls; each group can fall only so often.
-        step = _estimate(_nearest(vectors.join(now, "g"), _distance(), CORE_SHARE))
+        step = _estimate(_nearest(_joined(vectors, now, few), _distance(), CORE_SHARE, few))
         old = now.select("g", F.struct(*now.columns).alias("old"))
         better = F.col("new.spread") < F.col("old.spread") - 0.001
         both = cut(step.select("g", F.struct(*step.columns).alias("new")).join(old, "g")
@@ -153,18 +163,41 @@ def fit(vectors: DataFrame) -> DataFrame:
         now = both.select("kept.*")
         if not both.where("better").limit(1).count():
             break
-    far = vectors.join(now, "g").withColumn("step", F.floor(F.log1p(_distance()) * 1000))
+    far = _joined(vectors, now, few).withColumn("step", F.floor(F.log1p(_distance()) * 1000))
     scale = far.groupBy("g").agg((F.expm1(F.percentile("step", F.lit(0.5)) / 1000) / MEDIAN_CHI2).alias("scale"))
     return now.join(scale, "g").withColumn("scale", F.greatest("scale", F.lit(1.0)))
 
 
+def _drawn_together(groups: DataFrame) -> DataFrame:
+    """Each group's estimate mixed with that of the group '' of all documents, by their numbers of documents.
+
+    The mixture's covariance includes how far apart the two centres are.
+    """
+    names = [c for c in groups.columns if c[0] in "ml"] + ["scale"]
+    every = groups.where("g = ''").select(F.struct(*names).alias("every")).scalar()
+    rows = groups.where("g != ''").withColumn("every", every).withColumn("w", F.col("n") / (F.col("n") + PRIOR))
+
+    def mixed(own: Column, other: Column) -> Column:
+        return F.col("w") * own + (1 - F.col("w")) * other
+
+    def covariance(i: int, j: int) -> Column:
+        own, other = (sum((c(f"l{i}{k}") * c(f"l{j}{k}") for k in range(j + 1)), F.lit(0.0)) for c in (F.col, lambda x: F.col("every")[x]))
+        apart = [F.col(f"m{a}") - F.col("every")[f"m{a}"] for a in (i, j)]
+        return mixed(own, other) + F.col("w") * (1 - F.col("w")) * apart[0] * apart[1]
+    return _with_root(rows.select(
+        "g", F.exp(mixed(F.log("scale"), F.log(F.col("every")["scale"]))).alias("scale"),
+        *[mixed(F.col(f"m{i}"), F.col("every")[f"m{i}"]).alias(f"m{i}") for i in range(FIGURES)],
+        *[covariance(i, j).alias(f"c{i}{j}") for i in range(FIGURES) for j in range(i + 1)]), "scale")
+
+
 def learn(measured: DataFrame) -> DataFrame:
     """Limits for ``judge`` from (lang, source, c): each group's ``own`` name and its centre and spread."""
+    own = group_key(F.col("lang"), F.col("source"))
     vectors = measured.where(~base_failed(F.col("c"))).select(
-        group_key(F.col("lang"), F.col("source")).alias("own"), *[x.alias(f"x{i}") for i, x in enumerate(vector(F.col("c")))])
-    sizes = vectors.groupBy("own").agg(F.count(F.lit(1)).alias("n"))
-    groups = cut(sizes.select("own", F.when(F.col("n") >= MIN_GROUP, F.col("own")).otherwise(F.lit("")).alias("g")))
-    return cut(groups.join(fit(vectors.join(groups, "own").drop("own")), "g").drop("g"))
+        F.explode(F.array(own, F.lit(""))).alias("g"), *[x.alias(f"x{i}") for i, x in enumerate(vector(F.col("c")))])
+    sizes = cut(vectors.groupBy("g").agg(F.count(F.lit(1)).alias("n")))
+    few = sizes.count() <= FEW_GROUPS
+    return cut(_drawn_together(cut(fit(vectors, few).join(sizes, "g"))).withColumnRenamed("g", "own"))
 
 
 def _with_limits(rows: DataFrame, limits: DataFrame) -> DataFrame:
