@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailframe import jobs
 from mailframe.operators import classify, graph, intake, reports, similarity, sketches
+from mailframe.plans import analysis
 from mailframe.sources.tables import read_table, stored_warehouse
 
 UTC = datetime.timezone.utc
@@ -252,3 +253,22 @@ def test_sanity_runs_share_one_table(spark, data_dir, tmp_path):
         assert figures.count() == 10
     stored = spark.read.parquet(str(tmp_path / "figures"))
     assert stored.count() == 20 and stored.select("run_at").distinct().count() == 2
+
+
+def test_daily_senders_are_estimated_within_a_twentieth(spark, data_dir):
+    e = stored_warehouse(spark, str(data_dir / "sf0.01"))["emails"]
+    senders = {}
+    for row in e.where("sent_utc is not null").select(F.to_date("sent_utc").alias("day"), "from_person_id").collect():
+        senders.setdefault(row.day, set()).add(row.from_person_id)
+    got = {row.day: row.estimate for row in sketches.approx_daily_distinct_senders(e).collect()}
+    assert set(got) == set(senders)
+    assert all(abs(got[d] - len(s - {None})) <= max(1, 0.05 * len(s)) for d, s in senders.items())
+
+
+def test_a_report_run_holds_the_three_reports(spark):
+    """Two made-up messages, one of which mentions the term."""
+    day = datetime.datetime(2001, 5, 1, 9, tzinfo=UTC)
+    rows = [(i, f"<{i}>", 1, None, day, None, None, None, None, subject, "text", None, "", "", None, False, None) for i, subject in ((1, "A Contract"), (2, "lunch"))]
+    w = {"emails": spark.createDataFrame(rows, EMAILS), "persons": spark.createDataFrame([(1, "Ann", "ann@x.test")], "person_id long, display_name string, email string")}
+    got = {(r.report, r.item, r.n, r.detail) for r in analysis.report_run(w).collect()}
+    assert got == {("daily_volume", "2001-05-01", 2, None), ("top_senders", "Ann", 2, None), ("keyword_hits", "1", None, "A Contract | text")}
