@@ -98,6 +98,17 @@ def test_mailboxes_and_what_they_lack(spark, data_dir, tmp_path):
         assert 0 <= r.missing <= r.expected and r.expected - r.missing <= r.held
 
 
+def test_the_list_of_missing_messages_is_spread_out_after_the_last_shuffle(spark):
+    boxes = spark.createDataFrame([("ann", "a@x.test", 1), ("ben", "a@x.test", 2), ("eve", None, 0)], "owner string, address string, missing long")
+    held = spark.createDataFrame([("ann", "<1>"), ("eve", "<1>"), ("ben", "<3>")], "owner string, message_key string")
+    named = spark.createDataFrame([("<1>", "a@x.test"), ("<2>", "a@x.test"), ("<3>", "b@x.test")], "message_key string, address string")
+    copies = spark.createDataFrame([("<1>", 1), ("<2>", 2), ("<3>", 3)], "message_key string, src_seq long")
+    found = intake.missing_messages(boxes, held, named, copies)
+    assert sorted(map(tuple, found.collect())) == [("ann", 2), ("ben", 1), ("ben", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode(array_except" in plan.split("Join")[0]
+
+
 def test_pseudonyms_replace_every_address_and_keep_threads(spark, tmp_path):
     text = "Ann@x.test, x.ann@x.test; ann@x.test. é@y.test @ a@- b@c.d@e.f ann@x.test-"
     rows = [email(1, "to ann@x.test", text, 1, "<a@x>"), email(2, None, None, 2, "<b@x>", " <a@x> "), email(3, "s", "nothing", None, "<c@x>", "", "<q> <b@x>\n"), email(4, "", "", 1)]
