@@ -26,6 +26,10 @@ def test_contacts_are_found_without_parsing_bodies(spark, data_dir):
         assert "body" not in p and "sha2" not in p
 
 
+def test_late_records_are_found_with_few_looks_at_the_date_header(spark, data_dir):
+    assert plan(jobs.late_arrivals(spark, str(data_dir / "sf0.01"))).count("^Date:") <= 2
+
+
 def test_range_filter_reaches_the_scan(spark, data_dir):
     p = plan(jobs.messages_in_range(spark, str(data_dir / "sf0.01")))
     assert "PushedFilters: [IsNotNull(sent_utc), GreaterThanOrEqual(sent_utc" in p
