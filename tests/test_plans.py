@@ -26,6 +26,11 @@ def test_contacts_are_found_without_parsing_bodies(spark, data_dir):
         assert "body" not in p and "sha2" not in p
 
 
+def test_names_are_cleaned_after_equal_entries_are_combined(spark, data_dir):
+    mentions = model.dimension_mentions(messages.with_headers(read_table(spark, str(data_dir / "sf0.01"), "mail_raw")), keep=())
+    assert "ArrowEvalPython" not in plan(mentions) and "ArrowEvalPython" in plan(model.person_offers(mentions))
+
+
 def test_late_records_are_found_with_few_looks_at_the_date_header(spark, data_dir):
     assert plan(jobs.late_arrivals(spark, str(data_dir / "sf0.01"))).count("^Date:") <= 2
 
