@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailframe.operators import intake
 from mailframe.operators import messages as Mo
 from mailframe.operators.ids import dense_ids
 from mailframe.plans import load
@@ -36,10 +37,12 @@ from mailframe.sources import warehouse as W
 from mailframe.sources.tables import RAW_MAIL
 
 
-def raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(RAW_MAIL)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+def raw_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Raw mail as it lands; with ``None``, all files that have landed make up one micro-batch."""
+    reader = spark.readStream.schema(RAW_MAIL)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _committed(spark: SparkSession, out: str) -> DataFrame | None:
@@ -85,7 +88,7 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str =
 
 def keyed_arrivals(stream: DataFrame) -> DataFrame:
     """Per record with a message: its key, arrival order, send time and sender."""
-    parsed = Mo.with_senders(Mo.with_sent(Mo.with_body(Mo.with_headers(stream))))
+    parsed = Mo.with_from_entry(Mo.with_sent(Mo.with_body(Mo.with_headers(stream))))
     return parsed.select(Mo.message_key_column().alias("message_key"), "src_seq", "loaded_at",
                          "sent_utc", "from_email")
 
@@ -145,10 +148,7 @@ def sender_counts_view(first: DataFrame) -> DataFrame:
 
 def start_late_alerts(stream: DataFrame, out: str, checkpoint: str, lag_days: int = 7,
                       available_now: bool = True) -> StreamingQuery:
-    s = Mo.with_sent(Mo.with_headers(stream)).filter(F.col("sent_utc").isNotNull())
-    lag = F.unix_seconds("loaded_at") - F.unix_seconds("sent_utc")
-    alerts = (s.select("src_seq", "sent_utc", "loaded_at", lag.alias("lag_seconds"))
-              .filter(F.unix_micros("loaded_at") - F.unix_micros("sent_utc") > F.lit(lag_days * 86400 * 1_000_000)))
+    alerts = intake.late_arrivals(stream, lag_days)
     return _start(alerts, _batch_writer(out), checkpoint, available_now)
 
 
