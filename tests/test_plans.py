@@ -53,3 +53,14 @@ def test_dense_ids_number_rows_within_buckets(spark, data_dir):
     windows = re.findall(r"Window \[(.*?)\], \[(.*?)\]", p)
     numbering = [w for w in windows if "row_number()" in w[0]]
     assert numbering and all("_bucket" in partition for _, partition in numbering)
+
+
+def test_a_load_works_out_persons_domains_and_keys_once(spark, data_dir):
+    wh = model.build_warehouse(messages.parsed_messages(read_table(spark, str(data_dir / "sf0.001"), "mail_raw")))
+    for df in (wh.persons, wh.domains, wh.email_keys):
+        assert "Aggregate" not in plan(df)
+
+
+def test_all_headers_come_from_one_reading_of_the_block(spark, data_dir):
+    raw = read_table(spark, str(data_dir / "sf0.001"), "mail_raw")
+    assert "^Subject:" not in plan(messages.with_headers(raw).select("subject", "to_hdr"))
