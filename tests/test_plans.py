@@ -4,7 +4,8 @@ import pytest
 
 from mailframe import jobs
 from mailframe.operators import messages, model
-from mailframe.sources.tables import read_table
+from mailframe.plans import load
+from mailframe.sources.tables import read_table, stored_warehouse
 
 
 def plan(df):
@@ -61,6 +62,13 @@ def test_a_load_works_out_persons_domains_and_keys_once(spark, data_dir):
         assert "Aggregate" not in plan(df)
 
 
+def test_a_merge_works_out_persons_and_domains_once(spark, data_dir):
+    sf = str(data_dir / "sf0.001")
+    merged = load.merge_tables(stored_warehouse(spark, sf), read_table(spark, sf, "mail_batch"))
+    for name in ("persons", "domains"):
+        assert "Aggregate" not in plan(merged[name]) and "Window" not in plan(merged[name])
+
+
 def test_all_headers_come_from_one_reading_of_the_block(spark, data_dir):
     raw = read_table(spark, str(data_dir / "sf0.001"), "mail_raw")
     assert "^Subject:" not in plan(messages.with_headers(raw).select("subject", "to_hdr"))
