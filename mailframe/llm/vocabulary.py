@@ -11,13 +11,16 @@ the frequent words stay known.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
 TABLE_LIMIT = 400_000  # chunks, about 200 bytes each
+PIECE_LIMIT = 200_000  # pieces of chunks, about 250 bytes each
 WORKED_AT_ONCE = 4_000  # what a tokenizer returns for a word is far larger than its ids
 
 # A blank with white space (or the end) on both sides is part of a longer run.
@@ -48,7 +51,7 @@ class ChunkTable:
     as byte-level vocabularies have it; a text's first chunk does not.
     """
 
-    def __init__(self, work: Callable[[list[str]], list[list[int]]], lead: bool, limit: int = TABLE_LIMIT):
+    def __init__(self, work: Callable[[list[str]], list[Sequence[int]]], lead: bool, limit: int = TABLE_LIMIT):
         self.work, self.lead, self.limit = work, lead, limit
         self.slots, self.size = _Slots([]), 0
         self.lengths = np.zeros(0, np.int64)
@@ -99,7 +102,7 @@ class ChunkTable:
         for first in range(0, len(real), WORKED_AT_ONCE):
             made = self.work(real[first:first + WORKED_AT_ONCE])
             lengths.append(np.fromiter(map(len, made), np.int64, len(made)))
-            values.append(np.fromiter((v for x in made for v in x), np.int32))
+            values.append(np.fromiter(chain.from_iterable(made), np.int32))
         self.lengths, self.values = np.concatenate(lengths), np.concatenate(values)
         self.uses = np.concatenate([self.uses, np.zeros(len(fresh), np.int64)])
         self.size += sum(map(len, fresh))
@@ -118,17 +121,67 @@ def kept_table(kind: str, tokenizer_json: str, make: Callable[[str], ChunkTable]
     return _kept[key]
 
 
+# ASCII without most control characters, and the accented letters of Western Europe
+PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ]*")
+
+Encode = Callable[[list[str]], list[Sequence[int]]]
+
+
+def splitting_expression(file: dict) -> str | None:
+    """How a tokenizer file splits lower-cased text of PLAIN characters, if it splits by an expression and no more."""
+    def steps(part: dict | None, inner: str) -> list[dict]:
+        return (part or {}).get(inner) or []
+
+    normal = steps(file.get("normalizer"), "normalizers")
+    splits = steps(file.get("pre_tokenizer"), "pretokenizers")
+    blanks = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    if normal != [{"type": "NFC"}, blanks, {"type": "Lowercase"}] or [x["type"] for x in splits] != ["Split", "ByteLevel"]:
+        return None
+    split, level = splits
+    if (split["behavior"], split["invert"], level["add_prefix_space"], level["use_regex"]) != ("Removed", True, False, False):
+        return None
+    found = split["pattern"].get("Regex", "").replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9")
+    return found if found and r"\p" not in found else None
+
+
+def by_pieces(expression: str, apart: list[str], encode_piece: Encode, encode: Encode) -> Encode:
+    """Encode plain chunks piece by piece, each distinct piece once: ``Word,`` and ``(word)`` share ``word``.
+
+    Other chunks, and those with a text of ``apart`` in them, are encoded whole.
+    """
+    pieces = re.compile(expression, re.ASCII).findall
+    known: dict[str, tuple[int, ...]] = {}  # tuples of numbers cost the garbage collector nothing
+
+    def work(fresh: list[str]) -> list[Sequence[int]]:
+        if len(known) > PIECE_LIMIT:
+            known.clear()
+        together = "\n".join(fresh)
+        held = [a for a in apart if a in together]
+        cut = [pieces(x.lower()) if PLAIN.fullmatch(x) and not (held and any(a in x for a in held)) else None for x in fresh]
+        new = list(dict.fromkeys(p for x in cut if x for p in x if p not in known))
+        known.update(zip(new, map(tuple, encode_piece(new))))
+        whole = iter(encode([x for x, c in zip(fresh, cut) if c is None]))
+        return [next(whole) if c is None else known[c[0]] if len(c) == 1 else [i for p in c for i in known[p]] for c in cut]
+
+    return work
+
+
 def library_table(tokenizer_json: str) -> ChunkTable:
     """Token ids of each distinct chunk as the tokenizers library gives them."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    lead = tokenizer.encode(" a", add_special_tokens=False).ids != tokenizer.encode("a", add_special_tokens=False).ids
-
-    def work(fresh: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-
+    def encoder(tokenizer: Tokenizer) -> Encode:
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    work = encoder(Tokenizer.from_str(tokenizer_json))
+    lead = work([" a"]) != work(["a"])
+    file = json.loads(tokenizer_json)
+    expression = splitting_expression(file)
+    if expression:  # a piece does not need the steps that made it
+        bare = file | {"normalizer": None, "pre_tokenizer": file["pre_tokenizer"]["pretokenizers"][1], "added_tokens": []}
+        work = by_pieces(expression, [x["content"] for x in file["added_tokens"]],
+                         encoder(Tokenizer.from_str(json.dumps(bare))), work)
     return ChunkTable(work, lead)

@@ -1,4 +1,5 @@
 """Token operators against the tokenizers library on whole texts."""
+import json
 import os
 import tempfile
 import zlib
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mailframe.llm import bpe, token_counts, token_files
-from mailframe.llm.vocabulary import ChunkTable
+from mailframe.llm.vocabulary import ChunkTable, by_pieces, library_table, splitting_expression
 
 
 def tokenizer(name):
@@ -77,3 +78,20 @@ def test_a_full_table_gives_up_rare_words_and_stays_right():
         assert values.tolist() == [v for t in texts for x in t.split(" ") for v in (len(x), ord(x[-1]))]
         assert counts.tolist() == [8] * 10
         assert len(table.slots) <= 40 and "w1" in table.slots
+
+
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once():
+    spec, _ = tokenizer("word_bpe_49k.json")
+    seen = []
+    work = by_pieces(splitting_expression(json.loads(spec)), ["<|end|>"], lambda x: seen.extend(x) or [[len(p)] for p in x],
+                     lambda x: [[-1] for _ in x])
+    assert [list(x) for x in work(["Word,", "(word)", "a<|end|>", "WORD", "\u03a3"])] == [[4, 1], [1, 4, 1], [-1], [4], [-1]]
+    assert sorted(seen) == ["(", ")", ",", "word"]
+
+
+def test_chunks_encoded_by_pieces_have_the_ids_of_the_library():
+    spec, library = tokenizer("word_bpe_49k.json")
+    # made up to hold what splits, joins or changes letters
+    odd = ["It's", "I'LL!?", "a\nB\t\x0bc", "x<|endoftext|>y", "<|ENDOFTEXT|>", "J\u030c.", "\u00c9t\u00e9,", "\u00df\u00d7\u00b52", "\x00a\x1f", "a1b22", ""]
+    values, counts = library_table(spec).look_up(odd)
+    assert [x.tolist() for x in np.split(values, np.cumsum(counts)[:-1])] == [library.encode(x, add_special_tokens=False).ids for x in odd]
