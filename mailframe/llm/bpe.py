@@ -32,7 +32,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
 def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
     table = kept_table("ids", tokenizer_json, library_table)
     for batch in pieces_of(batches, "text"):
-        values, counts = table.look_up([x or "" for x in batch.column("text").to_pylist()])
+        values, counts = table.look_up(batch.column("text").fill_null(""))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_lists(values, counts)], ["doc_id", "ids"])
 
 

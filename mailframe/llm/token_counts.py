@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = kept_table("counts", tokenizer_json, counting_table)
         for batch in pieces_of(batches, "text"):
-            counts, chunks = table.look_up(batch.column("text").to_pylist())
+            counts, chunks = table.look_up(batch.column("text"))
             sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
             ends = np.cumsum(chunks)
             yield pa.RecordBatch.from_arrays(

@@ -48,7 +48,7 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, place = kept_table("ids", tokenizer_json, library_table), TaskContext.get().partitionId(), 0
         for batch in pieces_of(batches, "text"):
-            values, counts = table.look_up([x or "" for x in batch.column("text").to_pylist()])
+            values, counts = table.look_up(batch.column("text").fill_null(""))
             values, counts = np.insert(values, np.cumsum(counts), end_id), counts + 1
             places = place + np.cumsum(counts) - counts
             place += int(counts.sum())

@@ -5,11 +5,12 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from mailframe.llm import bpe, token_counts, token_files
-from mailframe.llm.vocabulary import ChunkTable, by_pieces, library_table, splitting_expression
+from mailframe.llm.vocabulary import ChunkTable, by_pieces, library_table, piece_encoder, splitting_expression
 
 
 def tokenizer(name):
@@ -95,3 +96,19 @@ def test_chunks_encoded_by_pieces_have_the_ids_of_the_library():
     odd = ["It's", "I'LL!?", "a\nB\t\x0bc", "x<|endoftext|>y", "<|ENDOFTEXT|>", "J\u030c.", "\u00c9t\u00e9,", "\u00df\u00d7\u00b52", "\x00a\x1f", "a1b22", ""]
     values, counts = library_table(spec).look_up(odd)
     assert [x.tolist() for x in np.split(values, np.cumsum(counts)[:-1])] == [library.encode(x, add_special_tokens=False).ids for x in odd]
+
+
+def test_pieces_need_the_vocabulary_alone():
+    spec, library = tokenizer("word_bpe_49k.json")
+    pieces = ["word", "\u00e9t\u00e9", "\u00df\u00ff", "(!?", "7", "thertibleness"]
+    assert piece_encoder(library)(pieces) == [library.encode(x, add_special_tokens=False).ids for x in pieces]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_arrow_texts_with_runs_of_blanks_have_the_ids_of_the_library(name):
+    spec, library = tokenizer(name)
+    texts = ["one two", "", " lead", "two  blanks \n line", "end ", "\u3000 wide \u00a0 space", "tab\t\tone two"]
+    table = library_table(spec)
+    for _ in range(2):  # from the tokenizer, then from the table
+        values, counts = table.look_up(pa.array(texts))
+        assert [x.tolist() for x in np.split(values, np.cumsum(counts)[:-1])] == [library.encode(x, add_special_tokens=False).ids for x in texts]
