@@ -74,7 +74,9 @@ def message_topics(emails: DataFrame, k: int = 12, passes: int = 20, seed: int =
         return Topics(None, nothing.select("topic", "words").limit(0), nothing)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     rows = written(counter.transform(words).select("email_id", "features"), "topic_features")
-    model = LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=min(1.0, 4 / passes), learningOffset=16.0).fit(rows)
+    # each pass samples rows by their place, which must not hang on the order in which files are listed
+    placed = rows.repartition("email_id").sortWithinPartitions("email_id")
+    model = LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=min(1.0, 4 / passes), learningOffset=16.0).fit(placed)
     names = F.array(*[F.lit(w) for w in vocabulary])
     named = model.describeTopics(shown).select("topic", F.transform("termIndices", lambda i: F.get(names, i)).alias("words"))
     shares = model.transform(rows).select("email_id", vector_to_array("topicDistribution").alias("shares"))
